@@ -105,6 +105,7 @@ def attach_topology(
     atoms: DataFrame,
     atom_filter: Column | None = None,
     cluster: Sequence[str] | None = BY_FRAME,
+    keep_system: bool = False,
 ) -> DataFrame:
     """Label each coordinate row with atom name, residue, molecule and mass.
 
@@ -123,7 +124,8 @@ def attach_topology(
     )
     if cluster:
         labelled = labelled.repartition(*cluster)
-    return labelled.dropDuplicates(KEY).select(*LABELLED)
+    cols = LABELLED + (["system_id"] if keep_system else [])
+    return labelled.dropDuplicates(KEY).select(*cols)
 
 
 def is_water() -> Column:

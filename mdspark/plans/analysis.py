@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mdspark.operators import geometry, quality, rmsd, select, structure
+from mdspark.operators import geometry, hbonds, imaging, quality, rmsd, select, structure
 from mdspark.operators import trajectory as T
 from mdspark.plans.tables import Tables
 
@@ -179,3 +179,62 @@ def backbone_dihedrals(
 
 def dihedral_report(spark: SparkSession, data_dir: str, max_res: int | None = None) -> DataFrame:
     return geometry.dihedral_report(backbone_dihedrals(spark, data_dir, max_res))
+
+
+def wrap_coordinates(spark: SparkSession, data_dir: str, mode: str = "fold") -> DataFrame:
+    t = Tables(spark, data_dir)
+    return imaging.wrap_coordinates(T.dedup(t.coords, cluster=None), imaging.run_boxes(t.runs, t.systems), mode)
+
+
+def auto_image(spark: SparkSession, data_dir: str, mode: str = "fold") -> DataFrame:
+    t = Tables(spark, data_dir)
+    return imaging.auto_image(_labelled(spark, data_dir), imaging.run_boxes(t.runs, t.systems), mode)
+
+
+def imaged_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return imaging.imaged_extent(_labelled(spark, data_dir), imaging.run_boxes(t.runs, t.systems))
+
+
+def donor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hbonds.donor_pairs(Tables(spark, data_dir).atoms)
+
+
+def terminal_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hbonds.terminal_donors(Tables(spark, data_dir).atoms)
+
+
+def all_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hbonds.all_donors(Tables(spark, data_dir).atoms)
+
+
+def _polar_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    pred = ~select.water_predicate() & select.polar_predicate()
+    return _labelled_system(spark, data_dir, pred)
+
+
+def _labelled_system(spark: SparkSession, data_dir: str, atom_filter=None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return T.attach_topology(t.coords, t.runs, t.atoms, atom_filter=atom_filter, keep_system=True)
+
+
+def locate_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return hbonds.locate_donors(_labelled_system(spark, data_dir), hbonds.all_donors(t.atoms))
+
+
+def pairs_within(
+    spark: SparkSession, data_dir: str, mask_a: str = "@O", mask_b: str = "@N", lo: float = 2.5, hi: float = 3.5
+) -> DataFrame:
+    pred = select.mask_predicate(mask_a) | select.mask_predicate(mask_b)
+    return hbonds.pairs_within(_labelled(spark, data_dir, pred), mask_a, mask_b, lo, hi)
+
+
+def hydrogen_bonds(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return hbonds.hydrogen_bonds(_polar_rows(spark, data_dir), hbonds.all_donors(t.atoms), T.topology_atoms(t.atoms))
+
+
+def hbond_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return hbonds.hbond_occupancy(hydrogen_bonds(spark, data_dir), t.coords)

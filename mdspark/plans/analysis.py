@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from mdspark.operators import geometry, hbonds, imaging, quality, rmsd, select, structure
 from mdspark.operators import trajectory as T
 from mdspark.plans.tables import Tables
+from mdspark.session import fresh_dir
+from mdspark.sinks import text
+from mdspark.sources import atom_records
 
 
 def _labelled(spark: SparkSession, data_dir: str, atom_filter=None, cluster=T.BY_FRAME) -> DataFrame:
@@ -238,3 +241,36 @@ def hydrogen_bonds(spark: SparkSession, data_dir: str) -> DataFrame:
 def hbond_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return hbonds.hbond_occupancy(hydrogen_bonds(spark, data_dir), t.coords)
+
+
+def read_atom_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return atom_records.read_atom_records(Tables(spark, data_dir).atom_lines)
+
+
+def write_pdb(spark: SparkSession, data_dir: str, out_dir: str | None = None, mask: str | None = None) -> DataFrame:
+    pred = select.mask_predicate(mask) if mask else None
+    lines = text.pdb_lines(_labelled(spark, data_dir, pred))
+    text.write_pdb(lines, out_dir or fresh_dir(spark, "write_pdb"))
+    return lines
+
+
+def write_hbonds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return text.write_hbonds(hydrogen_bonds(spark, data_dir), out_dir or fresh_dir(spark, "write_hbonds"))
+
+
+def write_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The RMSD series of every run, one line per frame."""
+    lines = text.series_lines(rmsd_atoms(spark, data_dir), "rmsd")
+    text.write_series(lines, out_dir or fresh_dir(spark, "write_series"))
+    return lines
+
+
+def write_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The average structure of every run, as text lines and as a typed table."""
+    path = out_dir or fresh_dir(spark, "write_table")
+    avg = average_structure(spark, data_dir)
+    avg.write.mode("overwrite").parquet(f"{path}/table")
+    stored = spark.read.parquet(f"{path}/table")
+    lines = text.table_lines(stored, ["x", "y", "z"])
+    text.write_table(lines, f"{path}/text")
+    return lines

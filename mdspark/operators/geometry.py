@@ -153,7 +153,7 @@ def backbone_dihedrals(backbone: DataFrame, by_molecule: bool = False) -> DataFr
 
 def fixed6(c: Column) -> Column:
     """Fixed decimal text with six places; null is written ``null``."""
-    return F.coalesce(F.format_string("%.6f", c), F.lit("null"))
+    return F.when(c.isNull(), F.lit("null")).otherwise(F.format_string("%.6f", c))
 
 
 def dihedral_report(torsions: DataFrame) -> DataFrame:

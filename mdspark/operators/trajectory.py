@@ -84,6 +84,13 @@ def topology_atoms(atoms: DataFrame) -> DataFrame:
     )
 
 
+def _keys_present() -> Column:
+    """Keys are promised non-null; stating it up front keeps every branch of
+    a plan over the same rows identical, so Spark reuses one exchange for
+    all of them instead of scanning again."""
+    return F.col("run_id").isNotNull() & F.col("frame").isNotNull() & F.col("atom_id").isNotNull()
+
+
 def dedup(coords: DataFrame, cluster: Sequence[str] | None = BY_FRAME, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per ``(run_id, frame, atom_id)``.
 
@@ -93,7 +100,7 @@ def dedup(coords: DataFrame, cluster: Sequence[str] | None = BY_FRAME, cols: Seq
     own.  ``cluster=None`` leaves the choice to the optimizer.
     """
     cols = list(cols) if cols else KEY + XYZ
-    df = coords.select(*cols)
+    df = coords.select(*cols).filter(_keys_present())
     if cluster:
         df = df.repartition(*cluster)
     return df.dropDuplicates(KEY)
@@ -119,7 +126,7 @@ def attach_topology(
     topo = topology_atoms(atoms)
     if atom_filter is not None:
         topo = topo.filter(atom_filter)
-    labelled = join_dimension(coords.select(*KEY, *XYZ), run_systems(runs), "run_id").join(
+    labelled = join_dimension(coords.select(*KEY, *XYZ).filter(_keys_present()), run_systems(runs), "run_id").join(
         topo, ["system_id", "atom_id"]
     )
     if cluster:

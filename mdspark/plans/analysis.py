@@ -129,16 +129,34 @@ def pair_with_reference(spark: SparkSession, data_dir: str, frame: int | None =
     return structure.pair_with_reference(rows, frame)
 
 
+def _first_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's smallest frame among its water-free labelled rows.
+
+    Reads only the key columns and aggregates map-side, so this second pass
+    over ``coords`` moves a few bytes per task, not the trajectory.
+    """
+    rows = _labelled(spark, data_dir, ~select.water_predicate(), cluster=None)
+    return rows.groupBy("run_id").agg(F.min("frame").alias("ref_frame"))
+
+
+def _selected(spark: SparkSession, data_dir: str, atom_filter) -> DataFrame:
+    """Labelled rows of a selection, deduplication left to the consumer."""
+    t = Tables(spark, data_dir)
+    topo = T.topology_atoms(t.atoms).filter(atom_filter)
+    coords = t.coords.select(*T.KEY, *T.XYZ)
+    return T.join_dimension(coords, T.run_systems(t.runs), "run_id").join(topo, ["system_id", "atom_id"])
+
+
 def rmsd_atoms(spark: SparkSession, data_dir: str, atom_name: str = "CA") -> DataFrame:
     pred = ~select.water_predicate() & (select.atom_name() == atom_name.strip())
-    return rmsd.best_fit_rmsd(_labelled(spark, data_dir, pred))
+    return rmsd.best_fit_rmsd(_selected(spark, data_dir, pred), _first_frames(spark, data_dir))
 
 
 def rmsd_residues(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
     pred = ~select.water_predicate()
     if n is not None:
         pred = pred & (F.col("res_id") <= n)
-    return rmsd.best_fit_rmsd(_labelled(spark, data_dir, pred))
+    return rmsd.best_fit_rmsd(_selected(spark, data_dir, pred), _first_frames(spark, data_dir))
 
 
 def distance(spark: SparkSession, data_dir: str, i: int = 1, j: int = 10) -> DataFrame:

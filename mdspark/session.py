@@ -51,3 +51,15 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the working root for one run of a job."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Materialise a small intermediate in the shared checkpoint folder.
+
+    Used where one plan reads the same derived table more than once (for
+    example per-frame sums read by two joins): the table is computed once
+    and later reads come from the written files, which also survive the
+    loss of the executors that computed them.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

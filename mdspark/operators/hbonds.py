@@ -186,6 +186,36 @@ def pairs_within(labelled: DataFrame, mask_a: str, mask_b: str, lo: float, hi: f
     )
 
 
+def _tag() -> Column:
+    """``<res_name>_<res_id>@<atom_name>``, the label half of one atom."""
+    return F.concat_ws("", F.trim("res_name"), F.lit("_"), F.col("res_id").cast("string"), F.lit("@"), F.trim("atom_name"))
+
+
+def bond_roles(donors: DataFrame, topology: DataFrame) -> DataFrame:
+    """Per system, every part an atom plays in a bond, with its label half.
+
+    ``(system_id, atom_id, kind, h_id, donor_id, role, tag)``: kind ``a``
+    for N and O atoms (acceptors), kind ``p`` with role ``h`` or ``d`` for
+    the hydrogen and the donor of each donor pair.  Topology-sized.
+    """
+    topo = topology.select("system_id", "atom_id", _tag().alias("tag"), F.substring(F.trim("atom_name"), 1, 1).alias("el"))
+    acc = topo.filter(F.col("el").isin("N", "O")).select(
+        "system_id", "atom_id", F.lit("a").alias("kind"), F.lit(None).cast("int").alias("h_id"),
+        F.lit(None).cast("int").alias("donor_id"), F.lit("a").alias("role"), "tag",
+    )
+    pairs = donors.select("system_id", "h_id", "donor_id").distinct()
+    d_tags = topo.select("system_id", F.col("atom_id").alias("donor_id"), "tag")
+    parts = pairs.join(d_tags, ["system_id", "donor_id"]).select(
+        "system_id", "h_id", "donor_id", "tag",
+        F.explode(F.array(
+            F.struct(F.col("h_id").alias("atom_id"), F.lit("h").alias("role")),
+            F.struct(F.col("donor_id").alias("atom_id"), F.lit("d").alias("role")),
+        )).alias("r"),
+    ).select("system_id", F.col("r.atom_id").alias("atom_id"), F.lit("p").alias("kind"), "h_id", "donor_id",
+             F.col("r.role").alias("role"), "tag")
+    return acc.unionByName(parts)
+
+
 def hydrogen_bonds(
     rows: DataFrame,
     donors: DataFrame,
@@ -196,48 +226,84 @@ def hydrogen_bonds(
 ) -> DataFrame:
     """Donor-hydrogen-acceptor triples within the distance and angle limits.
 
-    ``rows`` are deduplicated, labelled, water-free atom-frame rows with
-    ``system_id`` (at least every N, O and H atom); ``donors`` are
-    ``(system_id, h_id, donor_id)``; ``topology`` gives the names used in
-    the label, ``(system_id, atom_id, atom_name, res_name, res_id)``.  Acceptors are all N and O atoms,
-    proline and the donor's own residue included.  A triple is kept when the
-    donor-acceptor distance lies in ``[min_dist, max_dist]`` and the angle
-    at the hydrogen is at least ``min_angle`` degrees.
+    ``rows`` are water-free atom-frame rows with ``system_id`` (repeats
+    allowed); ``donors`` are ``(system_id, h_id, donor_id)``; ``topology``
+    gives ``(system_id, atom_id, atom_name, res_name, res_id)`` for the
+    labels.  Acceptors are all N and O atoms, proline and the donor's own
+    residue included.  A triple is kept when the donor-acceptor distance
+    lies in ``[min_dist, max_dist]`` and the angle at the hydrogen is at
+    least ``min_angle`` degrees.
+
+    One pass, one shuffle: rows are tagged with their bond roles in a
+    map-side join, hash-partitioned by ``(run_id, frame)``, and two
+    aggregates that both reuse that partitioning do the rest.  The first
+    puts each donor pair's hydrogen and donor side by side (and collapses
+    repeated deliveries).  The second gathers, per grid cell of edge
+    ``2 * max_dist``, the acceptors homed there and the donors whose
+    2 x 2 x 2 neighbourhood covers it, and forms their pairs with array
+    functions.  A cell holds the atoms of a few hundred cubic Angstrom of
+    one frame, so its arrays are bounded by the physics, not by the data.
     """
-    tag = F.concat_ws("", F.trim("res_name"), F.lit("_"), F.col("res_id").cast("string"), F.lit("@"), F.trim("atom_name"))
-    labels = topology.select("system_id", "atom_id", tag.alias("tag"))
-    located = locate_donors(rows, donors, keep_system=True)
-    el = F.substring(F.trim("atom_name"), 1, 1)
-    acceptors = rows.filter(el.isin("N", "O")).select(
+    roles = bond_roles(donors, topology)
+    tagged = rows.select("run_id", "system_id", "frame", "atom_id", "x", "y", "z").join(roles, ["system_id", "atom_id"])
+    pos = _pos()
+    is_h, is_d = F.col("role") == "h", F.col("role") == "d"
+    entities = (
+        tagged.repartition("run_id", "frame")
+        .groupBy("run_id", "frame", "kind", "h_id", "donor_id", F.when(F.col("kind") == "a", F.col("atom_id")).alias("acc_id"))
+        .agg(
+            F.max(F.when(F.col("kind") == "a", pos)).alias("a_pos"),
+            F.max(F.when(is_h, pos)).alias("h"),
+            F.max(F.when(is_d, pos)).alias("d"),
+            F.max("tag").alias("tag"),
+        )
+    )
+    size = cell_size(max_dist)
+    is_acc = F.col("kind") == "a"
+    usable = F.when(is_acc, V.all_finite([V.fields("a_pos")])).otherwise(
+        V.all_finite([V.fields("h"), V.fields("d")])
+    )
+    home = F.array(F.struct(*home_cell(*V.fields("a_pos"), size)))
+    cells = entities.filter(usable).select(
         "run_id",
         "frame",
-        F.col("atom_id").alias("acceptor_id"),
-        F.col("x").alias("a_x"),
-        F.col("y").alias("a_y"),
-        F.col("z").alias("a_z"),
-        tag.alias("a_tag"),
+        F.when(is_acc, home).otherwise(neighbour_cells(*V.fields("d"), size)).alias("cells"),
+        F.when(is_acc, F.struct(F.col("acc_id").alias("id"), F.col("a_pos").alias("p"), F.col("tag").alias("tag"))).alias("a"),
+        F.when(~is_acc, F.struct("h_id", "donor_id", "h", "d", "tag")).alias("pair"),
     )
-    cand = grid_pairs(acceptors, located, (F.col("a_x"), F.col("a_y"), F.col("a_z")), ("d_x", "d_y", "d_z"), max_dist)
-    a, h, d = V.point("a_"), V.point("h_"), V.point("d_")
-    dist = V.distance(d, a)
-    ang = V.vertex_angle(d, h, a)
-    bonds = cand.select(
-        "run_id", "system_id", "frame", "acceptor_id", "donor_id", "h_id", "a_tag", dist.alias("distance"), ang.alias("angle")
-    ).filter(
-        (F.col("distance") >= min_dist) & (F.col("distance") <= max_dist) & F.col("angle").isNotNull()
-        & (F.col("angle") >= min_angle)
+    per_cell = (
+        cells.select("run_id", "frame", F.explode("cells").alias("cell"), "a", "pair")
+        .groupBy("run_id", "frame", "cell")
+        .agg(F.collect_list("a").alias("acc"), F.collect_list("pair").alias("don"))
+    )
+
+    def triples(p: Column) -> Column:
+        d, h = V.fields(p.getField("d")), V.fields(p.getField("h"))
+
+        def measured(a: Column) -> Column:
+            ap = V.fields(a.getField("p"))
+            return F.struct(
+                a.getField("id").alias("acceptor_id"),
+                p.getField("donor_id").alias("donor_id"),
+                p.getField("h_id").alias("h_id"),
+                F.concat(a.getField("tag"), F.lit("-"), p.getField("tag")).alias("label"),
+                V.distance(d, ap).alias("distance"),
+                V.vertex_angle(d, h, ap).alias("angle"),
+            )
+
+        return F.transform(F.col("acc"), measured)
+
+    def kept(t: Column) -> Column:
+        return (
+            (t.getField("distance") >= min_dist) & (t.getField("distance") <= max_dist)
+            & t.getField("angle").isNotNull() & (t.getField("angle") >= min_angle)
+        )
+
+    bonds = per_cell.select(
+        "run_id", "frame", F.explode(F.filter(F.flatten(F.transform("don", triples)), kept)).alias("b")
     )
-    donor_tags = labels.select("system_id", F.col("atom_id").alias("donor_id"), F.col("tag").alias("d_tag"))
-    bonds = bonds.join(donor_tags, ["system_id", "donor_id"])
     return bonds.select(
-        "run_id",
-        "frame",
-        "acceptor_id",
-        "donor_id",
-        "h_id",
-        F.concat(F.col("a_tag"), F.lit("-"), F.col("d_tag")).alias("label"),
-        "distance",
-        "angle",
+        "run_id", "frame", "b.acceptor_id", "b.donor_id", "b.h_id", "b.label", "b.distance", "b.angle"
     )
 
 

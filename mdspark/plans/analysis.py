@@ -253,7 +253,8 @@ def pairs_within(
 
 def hydrogen_bonds(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return hbonds.hydrogen_bonds(_polar_rows(spark, data_dir), hbonds.all_donors(t.atoms), T.topology_atoms(t.atoms))
+    rows = _selected(spark, data_dir, ~select.water_predicate() & select.polar_predicate())
+    return hbonds.hydrogen_bonds(rows, hbonds.all_donors(t.atoms), T.topology_atoms(t.atoms))
 
 
 def hbond_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Per-frame measurements: distances, angles and torsions.
 
 Each measurement picks a few atoms out of every frame with one aggregate
-keyed by ``(run_id, frame)``.  The pick is ``max``/``min`` of a struct, which
-is idempotent, so repeated deliveries need no dedup and the aggregate
-combines map-side: only the picked atoms cross the network.
+keyed by ``(run_id, frame)``.  The pick is a ``max`` or ``min``, which is
+idempotent, so repeated deliveries need no dedup and the aggregate
+combines map-side: only the picked atoms cross the network.  Where one
+coordinate per atom is enough, the pick is per double column, which keeps
+the aggregate a hash aggregate.
 """
 
 from __future__ import annotations
@@ -18,19 +20,27 @@ from mdspark.operators.select import atom_name, mask_predicate
 from mdspark.operators.structure import centroid
 
 
-def _xyz_struct() -> Column:
-    return F.struct(F.col("x").alias("x"), F.col("y").alias("y"), F.col("z").alias("z"))
-
-
 def pick_atoms(coords: DataFrame, atom_ids: Sequence[int]) -> DataFrame:
     """``(run_id, frame, p0, p1, ...)``: positions of the given atoms per frame.
 
     A frame appears when any of the atoms was delivered; a missing atom is a
-    null struct.
+    null struct.  Coordinates are never null, so a null ``x`` means the atom
+    is missing from the frame.
     """
     ids = [int(i) for i in atom_ids]
-    aggs = [F.max(F.when(F.col("atom_id") == i, _xyz_struct())).alias(f"p{k}") for k, i in enumerate(ids)]
-    return coords.filter(F.col("atom_id").isin(sorted(set(ids)))).groupBy("run_id", "frame").agg(*aggs)
+    aggs = [
+        F.max(F.when(F.col("atom_id") == i, F.col(ax))).alias(f"p{k}{ax}")
+        for k, i in enumerate(ids) for ax in ("x", "y", "z")
+    ]
+    picked = coords.filter(F.col("atom_id").isin(sorted(set(ids)))).groupBy("run_id", "frame").agg(*aggs)
+    return picked.select(
+        "run_id",
+        "frame",
+        *[
+            F.when(F.col(f"p{k}x").isNotNull(), F.struct(*[F.col(f"p{k}{ax}").alias(ax) for ax in ("x", "y", "z")])).alias(f"p{k}")
+            for k in range(len(ids))
+        ],
+    )
 
 
 def distance(coords: DataFrame, i: int, j: int) -> DataFrame:

@@ -83,8 +83,21 @@ def all_donors(atoms: DataFrame) -> DataFrame:
     return donor_pairs(atoms).unionByName(terminal_donors(atoms))
 
 
-def _pos(prefix: str = "") -> Column:
-    return F.struct(F.col("x").alias("x"), F.col("y").alias("y"), F.col("z").alias("z"))
+def _pick(cond: Column, prefix: str) -> list[Column]:
+    """Per-axis ``max`` of the position of the rows where ``cond`` holds.
+
+    Repeated deliveries carry equal coordinates, so the maximum is that
+    position; a double per column keeps the aggregate a hash aggregate.
+    """
+    return [F.max(F.when(cond, F.col(ax))).alias(f"{prefix}_{ax}") for ax in ("x", "y", "z")]
+
+
+def _point(prefix: str) -> Column:
+    """The struct ``(x, y, z)`` of columns ``<prefix>_x`` ... , null when absent."""
+    return F.when(
+        F.col(f"{prefix}_x").isNotNull(),
+        F.struct(*[F.col(f"{prefix}_{ax}").alias(ax) for ax in ("x", "y", "z")]),
+    )
 
 
 def locate_donors(rows: DataFrame, donors: DataFrame, keep_system: bool = False) -> DataFrame:
@@ -104,21 +117,15 @@ def locate_donors(rows: DataFrame, donors: DataFrame, keep_system: bool = False)
     )).alias("r")).select("system_id", "h_id", "donor_id", "r.atom_id", "r.role")
     joined = rows.select("run_id", "system_id", "frame", "atom_id", "x", "y", "z").join(roles, ["system_id", "atom_id"])
     located = joined.groupBy("run_id", "frame", "h_id", "donor_id", "system_id").agg(
-        F.max(F.when(F.col("role") == "h", _pos())).alias("h"),
-        F.max(F.when(F.col("role") == "d", _pos())).alias("d"),
+        *_pick(F.col("role") == "h", "h"), *_pick(F.col("role") == "d", "d"),
     )
-    return located.filter(F.col("h").isNotNull() & F.col("d").isNotNull()).select(
+    return located.filter(F.col("h_x").isNotNull() & F.col("d_x").isNotNull()).select(
         "run_id",
         *(["system_id"] if keep_system else []),
         "frame",
         "h_id",
         "donor_id",
-        F.col("h.x").alias("h_x"),
-        F.col("h.y").alias("h_y"),
-        F.col("h.z").alias("h_z"),
-        F.col("d.x").alias("d_x"),
-        F.col("d.y").alias("d_y"),
-        F.col("d.z").alias("d_z"),
+        "h_x", "h_y", "h_z", "d_x", "d_y", "d_z",
     )
 
 
@@ -246,17 +253,18 @@ def hydrogen_bonds(
     """
     roles = bond_roles(donors, topology)
     tagged = rows.select("run_id", "system_id", "frame", "atom_id", "x", "y", "z").join(roles, ["system_id", "atom_id"])
-    pos = _pos()
     is_h, is_d = F.col("role") == "h", F.col("role") == "d"
+    # The label half is fixed by the entity (an acceptor's own tag, a pair's
+    # donor tag), so it is part of the grouping key rather than aggregated.
     entities = (
         tagged.repartition("run_id", "frame")
-        .groupBy("run_id", "frame", "kind", "h_id", "donor_id", F.when(F.col("kind") == "a", F.col("atom_id")).alias("acc_id"))
-        .agg(
-            F.max(F.when(F.col("kind") == "a", pos)).alias("a_pos"),
-            F.max(F.when(is_h, pos)).alias("h"),
-            F.max(F.when(is_d, pos)).alias("d"),
-            F.max("tag").alias("tag"),
+        .groupBy(
+            "run_id", "frame", "kind", "h_id", "donor_id",
+            F.when(F.col("kind") == "a", F.col("atom_id")).alias("acc_id"), "tag",
         )
+        .agg(*_pick(F.col("kind") == "a", "a"), *_pick(is_h, "h"), *_pick(is_d, "d"))
+        .select("run_id", "frame", "kind", "h_id", "donor_id", "acc_id", "tag",
+                _point("a").alias("a_pos"), _point("h").alias("h"), _point("d").alias("d"))
     )
     size = cell_size(max_dist)
     is_acc = F.col("kind") == "a"

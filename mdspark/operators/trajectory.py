@@ -132,7 +132,10 @@ def attach_topology(
     if cluster:
         labelled = labelled.repartition(*cluster)
     cols = LABELLED + (["system_id"] if keep_system else [])
-    return labelled.dropDuplicates(KEY).select(*cols)
+    # The labels are fixed by (run, atom), so grouping on them as well forms
+    # the same groups as the key alone; only the doubles x, y, z are then
+    # aggregated, which keeps the dedup a hash aggregate instead of a sort.
+    return labelled.dropDuplicates(KEY + ["system_id", *LABELS]).select(*cols)
 
 
 def is_water() -> Column:

@@ -7,6 +7,11 @@ them on executors, build the labelled trajectory of every run
 identified by ``(topology_file_id, run_name)``; internally that pair travels
 as one struct column ``run_id`` so the trajectory operators apply unchanged.
 
+``data_dir`` is either a folder of landing tables or an
+``mdspark.sources.uploads.UploadFiles`` naming a topology file and its
+directory of trajectory files on storage; both give the same two upload
+tables.
+
 Writing jobs take an output folder; when none is given they write below the
 session's working folder (``spark.checkpoint.dir``), a new folder per run.
 """
@@ -27,6 +32,13 @@ RUN = ["topology_file_id", "run_name"]
 LOADED = ["topology_file_id", "run_name", "frame", "atom_id", "atom_name", "res_name", "res_id", "mol_id", "x", "y", "z"]
 
 
+def uploads(spark: SparkSession, data_dir):
+    """The upload tables of ``data_dir``: a table folder, or raw files as is."""
+    if hasattr(data_dir, "topology_files") and hasattr(data_dir, "trajectory_files"):
+        return data_dir
+    return Tables(spark, data_dir)
+
+
 def _out(spark: SparkSession, name: str, path: str | None) -> str:
     return path or fresh_dir(spark, name)
 
@@ -36,7 +48,7 @@ def _out(spark: SparkSession, name: str, path: str | None) -> str:
 
 def ingest_topology(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every upload into typed atoms; write atoms and the quarantine list."""
-    files = Tables(spark, data_dir).topology_files
+    files = uploads(spark, data_dir).topology_files
     parsed = topo.per_file(files)
     atoms = topo.topology_atoms(parsed.filter(F.col("valid")))
     if out_dir is None:
@@ -49,31 +61,31 @@ def ingest_topology(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def topology_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topo.topology_problems(Tables(spark, data_dir).topology_files).select("file_id", "file_name")
+    return topo.topology_problems(uploads(spark, data_dir).topology_files).select("file_id", "file_name")
 
 
 def residue_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topo.residue_spans(topo.valid_files(Tables(spark, data_dir).topology_files))
+    return topo.residue_spans(topo.valid_files(uploads(spark, data_dir).topology_files))
 
 
 def molecule_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topo.molecule_spans(topo.valid_files(Tables(spark, data_dir).topology_files))
+    return topo.molecule_spans(topo.valid_files(uploads(spark, data_dir).topology_files))
 
 
 def topology_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topo.topology_box(topo.valid_files(Tables(spark, data_dir).topology_files))
+    return topo.topology_box(topo.valid_files(uploads(spark, data_dir).topology_files))
 
 
 # Trajectory files -------------------------------------------------------------
 
 
 def trajectory_file_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traj.trajectory_file_frames(Tables(spark, data_dir).trajectory_files)
+    return traj.trajectory_file_frames(uploads(spark, data_dir).trajectory_files)
 
 
 def ingest_trajectory_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode every readable file; with ``out_dir``, write rows and quarantine."""
-    files = Tables(spark, data_dir).trajectory_files
+    files = uploads(spark, data_dir).trajectory_files
     rows = traj.ingest_trajectory_files(files)
     if out_dir is None:
         return rows
@@ -83,7 +95,7 @@ def ingest_trajectory_files(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def check_atom_counts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    t = Tables(spark, data_dir)
+    t = uploads(spark, data_dir)
     valid = topo.valid_files(t.topology_files).select("file_id", "n_atoms")
     out = traj.check_atom_counts(traj.trajectory_file_frames(t.trajectory_files), valid)
     if strict:
@@ -92,7 +104,7 @@ def check_atom_counts(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def concat_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traj.concat_trajectories(Tables(spark, data_dir).trajectory_files)
+    return traj.concat_trajectories(uploads(spark, data_dir).trajectory_files)
 
 
 def load_labelled(topology_files: DataFrame, trajectory_files: DataFrame) -> DataFrame:
@@ -136,7 +148,7 @@ def load_trajectory(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Writing it is also what cuts the lineage: the end-to-end jobs read the
     stored table instead of decoding the binary files again.
     """
-    t = Tables(spark, data_dir)
+    t = uploads(spark, data_dir)
     path = _out(spark, "load_trajectory", out_dir)
     load_labelled(t.topology_files, t.trajectory_files).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -157,7 +169,7 @@ def _loaded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run key: the box of its topology."""
-    t = Tables(spark, data_dir)
+    t = uploads(spark, data_dir)
     box = topo.topology_box(topo.valid_files(t.topology_files)).withColumnRenamed("file_id", "topology_file_id")
     return box
 
@@ -228,7 +240,7 @@ def files_dihedrals(spark: SparkSession, data_dir: str, max_res: int | None = No
 def files_hydrogen_bonds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     loaded = _loaded_runs(spark, data_dir)
     solute = loaded.filter(~select.water_predicate())
-    t = Tables(spark, data_dir)
+    t = uploads(spark, data_dir)
     atoms = topo.ingest_topology(t.topology_files).withColumnRenamed("file_id", "system_id")
     rows = solute.filter(select.polar_predicate()).withColumn("system_id", F.col("topology_file_id"))
     bonds = hbonds.hydrogen_bonds(rows.repartition("run_id", "frame"), hbonds.all_donors(atoms), atoms)

@@ -178,8 +178,7 @@ def stream_rmsd_atoms(spark: SparkSession, data_dir: str, atom_name: str = "CA",
     def process(batch: DataFrame, bid: int) -> None:
         batch = batch.persist()
         try:
-            store.append_batch(batch, rows_path, bid)
-            all_rows = spark.read.parquet(rows_path).drop("batch_id")
+            store.append_frames(batch, rows_path, bid)
             prev = store.read_changes(spark, refs_path, "run_id bigint, ref_frame int")
             prev = store.latest_rows(prev, ["run_id"]).withColumnRenamed("ref_frame", "prev_ref")
             batch_min = batch.groupBy("run_id").agg(F.min("frame").alias("batch_min"))
@@ -197,15 +196,19 @@ def stream_rmsd_atoms(spark: SparkSession, data_dir: str, atom_name: str = "CA",
             )
             store.append_batch(refs.select("run_id", "ref_frame").join(changed, "run_id"), refs_path, bid)
             current = store.latest_rows(store.read_changes(spark, refs_path), ["run_id"])
+            # Every stored frame has a row in the result log (each batch scores
+            # the frames it touched), so a changed run's frames come from that
+            # per-frame log rather than from the per-atom rows.
+            known = store.read_changes(spark, out_path, "run_id bigint, frame int, rmsd double").select("run_id", "frame")
             targets = (
                 touched.join(changed, "run_id", "left_anti")
-                .union(all_rows.select("run_id", "frame").join(changed, "run_id").distinct())
+                .union(known.union(touched).join(changed, "run_id"))
                 .distinct()
             )
             ref_frames = current.join(targets.select("run_id").distinct(), "run_id").select(
                 "run_id", F.col("ref_frame").alias("frame")
             )
-            needed = all_rows.join(targets.union(ref_frames).distinct(), ["run_id", "frame"])
+            needed = store.read_frames(spark, rows_path, targets.union(ref_frames))
             result = rmsd.best_fit_rmsd(needed).join(targets, ["run_id", "frame"])
             store.append_batch(result, out_path, bid)
         finally:
@@ -236,9 +239,9 @@ def stream_hydrogen_bonds(spark: SparkSession, data_dir: str, out_dir: str | Non
     def process(batch: DataFrame, bid: int) -> None:
         batch = batch.persist()
         try:
-            store.append_batch(batch, rows_path, bid)
+            store.append_frames(batch, rows_path, bid)
             touched = batch.select("run_id", "frame").distinct()
-            frame_rows = spark.read.parquet(rows_path).drop("batch_id").join(touched, ["run_id", "frame"])
+            frame_rows = store.read_frames(spark, rows_path, touched)
             bonds = hbonds.hydrogen_bonds(frame_rows.repartition("run_id", "frame"), donors, topology)
             store.append_batch(bonds, bonds_path, bid)
             store.append_batch(touched, marks_path, bid)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,6 +29,44 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
+FRAME_BLOCK = 256
+
+
+def frame_block(frame: Column) -> Column:
+    """The block of ``FRAME_BLOCK`` consecutive frame numbers a frame falls in."""
+    return F.floor(frame / F.lit(FRAME_BLOCK)).cast("int")
+
+
+def append_frames(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store one micro-batch of per-frame rows, one folder per frame block.
+
+    A batch brings the frames of running simulations, so it touches few
+    blocks and writes one file per block.  ``read_frames`` then reads back
+    only the blocks it needs.
+    """
+    blocked = df.withColumn("frame_block", frame_block(F.col("frame")))
+    blocked.repartition("frame_block").write.mode("overwrite").partitionBy("frame_block").parquet(
+        f"{path}/batch_id={int(batch_id)}"
+    )
+
+
+def read_frames(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
+    """The rows stored by ``append_frames`` for the ``(run_id, frame)`` pairs of ``keys``.
+
+    The keys carry their frame block into the join, so Spark prunes block
+    folders at run time (dynamic partition pruning) and reads only the
+    blocks the keys fall in, not the whole history.  Pruning is planned
+    only when the key side has a selective-looking predicate; the bound on
+    the block, true for every int frame, is that predicate.
+    """
+    wanted = (
+        keys.select("run_id", "frame").distinct()
+        .withColumn("frame_block", frame_block(F.col("frame")))
+        .filter(F.col("frame_block") > F.lit(-(2**31)))
+    )
+    return spark.read.parquet(path).join(wanted, ["run_id", "frame", "frame_block"]).drop("frame_block", "batch_id")
+
+
 def read_changes(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """All stored batches with their ``batch_id``; None before the first batch."""
     if not path_exists(spark, path):

@@ -10,6 +10,7 @@ from mdspark.sources import netcdf, trajectory
 
 @pytest.mark.parametrize("version", [1, 2])
 def test_round_trip(version):
+    # made-up trajectory: random positions
     rng = np.random.default_rng(version)
     xyz = rng.normal(size=(7, 5, 3)).astype(np.float32)
     time = np.arange(7, dtype=np.float32) * 2.5
@@ -39,6 +40,7 @@ def test_little_endian_time_is_detected():
 
 
 def test_ingestion_numbers_frames_from_file_names(spark):
+    # made-up trajectory files: random positions under landing-style names, one cut short
     rng = np.random.default_rng(5)
     a = rng.normal(size=(10, 3, 3)).astype(np.float32)
     b = rng.normal(size=(4, 3, 3)).astype(np.float32)

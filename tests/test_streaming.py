@@ -6,19 +6,33 @@ from __future__ import annotations
 import shutil
 import tempfile
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from mdspark.operators import structure
+from mdspark.plans import analysis
 from mdspark.operators import trajectory as T
 from mdspark.streaming import jobs
 
+from compare import assert_same_rows
 
-def _landing(medium: str, parts: int) -> str:
-    """A folder whose coords table is a directory of ``parts`` files."""
+
+def _landing(medium: str, parts: int, order: str = "as stored") -> str:
+    """A folder whose coords table is a directory of ``parts`` files.
+
+    ``order`` is how rows are spread over the files, which arrive in name
+    order: ``as stored``, ``newest first`` (each file brings earlier frames
+    than the one before, so every run's reference frame keeps moving back)
+    or ``shuffled`` (frames arrive in pieces and are completed late).
+    """
     folder = tempfile.mkdtemp(prefix="mdspark-test-landing-")
     table = pq.read_table(f"{medium}/coords.parquet")
+    if order == "newest first":
+        table = table.sort_by([("frame", "descending")])
+    elif order == "shuffled":
+        table = table.take(np.random.default_rng(3).permutation(table.num_rows))
     step = -(-table.num_rows // parts)
     import os
     os.makedirs(f"{folder}/coords.parquet")
@@ -56,3 +70,19 @@ def test_restart_neither_loses_nor_doubles(spark, medium):
     merged = jobs.merged_trajectory(spark, f"{out}/table")
     assert merged.agg(F.sum("n_deliveries")).collect()[0][0] == raw.count()
     assert len(first) == want.count()
+
+
+def test_rmsd_when_earlier_frames_arrive_later(spark, small):
+    src = _landing(small, 4, "newest first")
+    got = jobs.stream_rmsd_atoms(spark, src, max_files_per_trigger=1).toPandas()
+    want = analysis.rmsd_atoms(spark, small).toPandas()
+    assert len(want) > 0
+    assert_same_rows(got, want, rel=1e-7, abs_tol=1e-9)
+
+
+def test_hydrogen_bonds_when_frames_arrive_in_pieces(spark, small):
+    src = _landing(small, 4, "shuffled")
+    got = jobs.stream_hydrogen_bonds(spark, src, max_files_per_trigger=1).toPandas()
+    want = analysis.hydrogen_bonds(spark, small).toPandas()
+    assert len(want) > 0
+    assert_same_rows(got, want, rel=1e-9, abs_tol=1e-9)

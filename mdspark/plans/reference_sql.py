@@ -311,6 +311,9 @@ bonds AS (SELECT * FROM cand WHERE distance BETWEEN 1.5 AND 3.5 AND angle >= 120
 
 HYDROGEN_BONDS = f"{_BONDS}\nSELECT run_id, frame, acceptor_id, donor_id, h_id, label, distance, angle FROM bonds\n"
 
+# The records written by the bond writer: the bond rows without their ids.
+WRITE_HBONDS = f"{_BONDS}\nSELECT run_id, frame, label, distance, angle FROM bonds\n"
+
 HBOND_OCCUPANCY = f"""{_BONDS},
 rf AS (SELECT run_id, count(DISTINCT frame) AS run_frames FROM coords GROUP BY run_id)
 SELECT b.run_id, b.label, CAST(count(DISTINCT b.frame) AS INTEGER) AS n_frames,
@@ -327,7 +330,7 @@ p AS (SELECT sa.run_id, sa.frame, a_id, b_id,
 SELECT run_id, frame, a_id, b_id, distance FROM p WHERE distance BETWEEN 2.5 AND 3.5
 """
 
-BACKBONE_DIHEDRALS = f"""{_LABELLED},
+_TORSIONS = f"""{_LABELLED},
 bb AS (SELECT run_id, frame, res_id,
               arg_min(CASE WHEN atom_name = 'N' THEN struct_pack(x := x, y := y, z := z) END,
                       CASE WHEN atom_name = 'N' THEN atom_id END) AS n,
@@ -344,12 +347,33 @@ j AS (SELECT cur.run_id, cur.frame, cur.res_id,
              nxt.n.x AS nnx, nxt.n.y AS nny, nxt.n.z AS nnz
       FROM bb cur
       LEFT JOIN bb prv ON prv.run_id = cur.run_id AND prv.frame = cur.frame AND prv.res_id = cur.res_id - 1
-      LEFT JOIN bb nxt ON nxt.run_id = cur.run_id AND nxt.frame = cur.frame AND nxt.res_id = cur.res_id + 1)
-SELECT run_id, frame, res_id,
-       {_torsion_deg('pc', 'n', 'ca', 'c')} AS phi,
-       {_torsion_deg('n', 'ca', 'c', 'nn')} AS psi,
-       {_torsion_deg('pca', 'pc', 'n', 'ca')} AS omega
-FROM j
+      LEFT JOIN bb nxt ON nxt.run_id = cur.run_id AND nxt.frame = cur.frame AND nxt.res_id = cur.res_id + 1),
+tors AS (
+  SELECT run_id, frame, res_id,
+         {_torsion_deg('pc', 'n', 'ca', 'c')} AS phi,
+         {_torsion_deg('n', 'ca', 'c', 'nn')} AS psi,
+         {_torsion_deg('pca', 'pc', 'n', 'ca')} AS omega
+  FROM j)"""
+BACKBONE_DIHEDRALS = f"{_TORSIONS}\nSELECT run_id, frame, res_id, phi, psi, omega FROM tors\n"
+
+
+def _fixed6(c: str) -> str:
+    """Six fixed decimals, or ``null`` for a null value."""
+    return f"CASE WHEN {c} IS NULL THEN 'null' ELSE printf('%.6f', {c}) END"
+
+
+# One line per frame: the prefix, then a piece for every residue after the
+# frame's first, in residue order.
+DIHEDRAL_REPORT = f"""{_TORSIONS},
+pieces AS (
+  SELECT run_id, frame, res_id, lag(res_id) OVER w AS prev_res,
+         'psi= ' || {_fixed6('lag(psi) OVER w')} || ' O= ' || {_fixed6('omega')}
+           || 'Phi= ' || {_fixed6('phi')} || ' ' AS piece
+  FROM tors WINDOW w AS (PARTITION BY run_id, frame ORDER BY res_id))
+SELECT run_id, frame,
+       'Frame' || CAST(frame AS VARCHAR) || ': '
+         || coalesce(string_agg(CASE WHEN prev_res IS NOT NULL THEN piece END, '' ORDER BY res_id), '') AS line
+FROM pieces GROUP BY run_id, frame
 """
 
 _NAMED = {
@@ -380,6 +404,7 @@ _NAMED = {
     "angle": ANGLE,
     "dihedral": DIHEDRAL,
     "backbone_dihedrals": BACKBONE_DIHEDRALS,
+    "dihedral_report": DIHEDRAL_REPORT,
     "wrap_coordinates": WRAP_COORDINATES,
     "auto_image": AUTO_IMAGE,
     "imaged_extent": IMAGED_EXTENT,
@@ -389,6 +414,7 @@ _NAMED = {
     "locate_donors": LOCATE_DONORS,
     "pairs_within": PAIRS_WITHIN,
     "hydrogen_bonds": HYDROGEN_BONDS,
+    "write_hbonds": WRITE_HBONDS,
     "hbond_occupancy": HBOND_OCCUPANCY,
 }
 

@@ -58,10 +58,18 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, key: list[str] | Non
     assert len(got) == len(want), (len(got), len(want))
     sort_cols = key or [c for c in cols if want[c].dtype != float]
 
+    def tie_break(v):
+        # rows equal in the key columns are ordered by their values, floats
+        # rounded well inside the tolerance so that both sides sort alike
+        if isinstance(v, float) and not math.isnan(v):
+            return (v is None, f"{v:.6e}")
+        return (v is None, str(v))
+
     def keyed(df):
         rows = rows_of(df, cols)
         idx = [cols.index(c) for c in sort_cols]
-        return sorted(rows, key=lambda r: tuple((r[i] is None, str(r[i])) for i in idx))
+        return sorted(rows, key=lambda r: (tuple((r[i] is None, str(r[i])) for i in idx),
+                                           tuple(tie_break(v) for v in r)))
 
     for g, w in zip(keyed(got), keyed(want)):
         for c, a, b in zip(cols, g, w):

@@ -3,9 +3,10 @@
 Each measurement picks a few atoms out of every frame with one aggregate
 keyed by ``(run_id, frame)``.  The pick is a ``max`` or ``min``, which is
 idempotent, so repeated deliveries need no dedup and the aggregate
-combines map-side: only the picked atoms cross the network.  Where one
-coordinate per atom is enough, the pick is per double column, which keeps
-the aggregate a hash aggregate.
+combines map-side: only the picked atoms cross the network.  Picks are
+per number column (``max`` of a coordinate, or ``min_by`` a coordinate
+ordered by atom number), never of a struct, so the aggregate stays a hash
+aggregate.
 """
 
 from __future__ import annotations
@@ -20,6 +21,25 @@ from mdspark.operators.select import atom_name, mask_predicate
 from mdspark.operators.structure import centroid
 
 
+def lowest_atom(cond: Column, prefix: str) -> list[Column]:
+    """Aggregates for the lowest-numbered atom where ``cond`` holds.
+
+    ``<prefix>_id`` and its ``<prefix>_x``, ``_y``, ``_z``: ``min_by`` skips
+    rows whose ordering is null, so the coordinates are those of that atom.
+    The buffers are plain numbers, so this stays a hash aggregate.
+    """
+    order = F.when(cond, F.col("atom_id"))
+    return [F.min(order).alias(f"{prefix}_id")] + [
+        F.min_by(F.col(ax), order).alias(f"{prefix}_{ax}") for ax in ("x", "y", "z")
+    ]
+
+
+def atom_struct(prefix: str) -> Column:
+    """``(id, x, y, z)`` of a ``lowest_atom`` pick; null when no atom matched."""
+    fields = [F.col(f"{prefix}_id").alias("id")] + [F.col(f"{prefix}_{ax}").alias(ax) for ax in ("x", "y", "z")]
+    return F.when(F.col(f"{prefix}_id").isNotNull(), F.struct(*fields))
+
+
 def pick_atoms(coords: DataFrame, atom_ids: Sequence[int]) -> DataFrame:
     """``(run_id, frame, p0, p1, ...)``: positions of the given atoms per frame.
 
@@ -57,9 +77,10 @@ def distance_by_name(labelled: DataFrame, name1: str, res1: int, name2: str, res
     """
     side1 = (atom_name() == name1.strip()) & (F.col("res_id") == res1)
     side2 = (atom_name() == name2.strip()) & (F.col("res_id") == res2)
-    pt = F.struct(F.col("atom_id").alias("id"), F.col("x").alias("x"), F.col("y").alias("y"), F.col("z").alias("z"))
-    picked = labelled.filter(side1 | side2).groupBy("run_id", "frame").agg(
-        F.min(F.when(side1, pt)).alias("a"), F.min(F.when(side2, pt)).alias("b")
+    picked = (
+        labelled.filter(side1 | side2).groupBy("run_id", "frame")
+        .agg(*lowest_atom(side1, "a"), *lowest_atom(side2, "b"))
+        .select("run_id", "frame", atom_struct("a").alias("a"), atom_struct("b").alias("b"))
     )
     return picked.select(
         "run_id",
@@ -116,23 +137,24 @@ def backbone_dihedrals(backbone: DataFrame, by_molecule: bool = False) -> DataFr
     """phi, psi and omega of every residue in every frame.
 
     ``backbone`` holds labelled N, CA and C rows (water removed).  Each
-    residue's three atoms are pivoted into structs by one aggregate on
-    ``(run_id, frame, res_id)``; neighbours ``i-1`` and ``i+1`` *by number*
-    come from range windows over the frame, so a missing residue gives
+    residue's three atoms (the lowest-numbered of each name present) are
+    pivoted by one hash aggregate on ``(run_id, frame, res_id)``; neighbours
+    ``i-1`` and ``i+1`` *by number* come from range windows over the frame, so a missing residue gives
     nulls instead of borrowing a more distant one.  Clustering the input by
     frame (as ``attach_topology`` does by default) lets the aggregate and the
     window reuse that exchange.
     """
-    pt = F.struct(F.col("atom_id").alias("id"), F.col("x").alias("x"), F.col("y").alias("y"), F.col("z").alias("z"))
     name = atom_name()
     res = (
         backbone.groupBy("run_id", "frame", "res_id")
         .agg(
-            F.min(F.when(name == "N", pt)).alias("n"),
-            F.min(F.when(name == "CA", pt)).alias("ca"),
-            F.min(F.when(name == "C", pt)).alias("c"),
+            *lowest_atom(name == "N", "n"),
+            *lowest_atom(name == "CA", "ca"),
+            *lowest_atom(name == "C", "c"),
             F.min("mol_id").alias("mol_id"),
         )
+        .select("run_id", "frame", "res_id", atom_struct("n").alias("n"), atom_struct("ca").alias("ca"),
+                atom_struct("c").alias("c"), "mol_id")
     )
     w = Window.partitionBy("run_id", "frame").orderBy("res_id")
     prev, nxt = w.rangeBetween(-1, -1), w.rangeBetween(1, 1)

@@ -52,6 +52,7 @@ HASH_ONLY = [
     "attach_topology", "mask_atoms", "strip_water", "select_polar", "centroid", "center",
     "distance", "angle", "dihedral", "average_structure", "coordinate_extent", "frame_quality",
     "auto_image", "imaged_extent", "locate_donors", "hydrogen_bonds", "pairs_within",
+    "distance_by_name", "backbone_dihedrals", "dihedral_report",
 ]
 
 

@@ -52,14 +52,15 @@ def donor_pairs(atoms: DataFrame) -> DataFrame:
         *[F.lag("atom_id", k).over(w).alias(f"id{k}") for k in (1, 2, 3)],
         *[F.lag(el, k).over(w).alias(f"el{k}") for k in (1, 2, 3)],
     ).filter(el == "H")
-    rule1 = a.filter(F.col("el1").isin("N", "O")).select("system_id", F.col("atom_id").alias("h_id"), F.col("id1").alias("donor_id"))
-    rule2 = a.filter((F.col("el2") == "N") & F.col("atom_name").endswith("2")).select(
-        "system_id", F.col("atom_id").alias("h_id"), F.col("id2").alias("donor_id")
+    # One window pass; every rule that fires contributes its donor.
+    fired = F.array(
+        F.when(F.col("el1").isin("N", "O"), F.col("id1")),
+        F.when((F.col("el2") == "N") & F.col("atom_name").endswith("2"), F.col("id2")),
+        F.when((F.col("el3") == "N") & F.col("atom_name").endswith("3"), F.col("id3")),
     )
-    rule3 = a.filter((F.col("el3") == "N") & F.col("atom_name").endswith("3")).select(
-        "system_id", F.col("atom_id").alias("h_id"), F.col("id3").alias("donor_id")
+    return a.select("system_id", F.col("atom_id").alias("h_id"), F.explode(fired).alias("donor_id")).filter(
+        F.col("donor_id").isNotNull()
     )
-    return rule1.unionByName(rule2).unionByName(rule3)
 
 
 def terminal_donors(atoms: DataFrame) -> DataFrame:

@@ -376,6 +376,41 @@ SELECT run_id, frame,
 FROM pieces GROUP BY run_id, frame
 """
 
+# Exported atom lines: drop a trailing line break, split on commas, trim each
+# field; keep lines of exactly eight fields whose integers and decimals
+# parse, names are non-empty and coordinates finite, skipping empty and
+# header lines; one row per key, from its first good line.
+_INT = "'[+-]?[0-9]+'"
+_DEC = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+READ_ATOM_RECORDS = f"""WITH l AS (
+  SELECT batch_id, line_no, regexp_replace(line, '[\\r\\n]+$', '') AS t FROM atom_lines),
+q AS (
+  SELECT batch_id, line_no, t, len(string_split(t, ',')) AS n,
+         trim(string_split(t, ',')[1]) AS f1, trim(string_split(t, ',')[2]) AS f2,
+         trim(string_split(t, ',')[3]) AS f3, trim(string_split(t, ',')[4]) AS f4,
+         trim(string_split(t, ',')[5]) AS f5, trim(string_split(t, ',')[6]) AS f6,
+         trim(string_split(t, ',')[7]) AS f7, trim(string_split(t, ',')[8]) AS f8
+  FROM l),
+good AS (
+  SELECT batch_id, line_no,
+         TRY_CAST(f1 AS INTEGER) AS frame, TRY_CAST(f2 AS INTEGER) AS atom_id, f3 AS atom_name, f4 AS res_name,
+         TRY_CAST(f5 AS INTEGER) AS res_id,
+         TRY_CAST(f6 AS DOUBLE) AS x, TRY_CAST(f7 AS DOUBLE) AS y, TRY_CAST(f8 AS DOUBLE) AS z
+  FROM q
+  WHERE trim(t) <> '' AND f1 <> 'frameNo' AND n = 8
+    AND regexp_full_match(f1, {_INT}) AND regexp_full_match(f2, {_INT}) AND regexp_full_match(f5, {_INT})
+    AND regexp_full_match(f6, {_DEC}) AND regexp_full_match(f7, {_DEC}) AND regexp_full_match(f8, {_DEC})
+    AND length(f3) > 0 AND length(f4) > 0)
+SELECT batch_id, frame, atom_id,
+       arg_min(atom_name, line_no) AS atom_name, arg_min(res_name, line_no) AS res_name,
+       arg_min(res_id, line_no) AS res_id,
+       arg_min(x, line_no) AS x, arg_min(y, line_no) AS y, arg_min(z, line_no) AS z
+FROM good
+WHERE frame IS NOT NULL AND atom_id IS NOT NULL AND res_id IS NOT NULL
+  AND isfinite(x) AND isfinite(y) AND isfinite(z)
+GROUP BY batch_id, frame, atom_id
+"""
+
 _NAMED = {
     "clean_runs": CLEAN_RUNS,
     "attach_topology": ATTACH_TOPOLOGY,
@@ -416,6 +451,7 @@ _NAMED = {
     "hydrogen_bonds": HYDROGEN_BONDS,
     "write_hbonds": WRITE_HBONDS,
     "hbond_occupancy": HBOND_OCCUPANCY,
+    "read_atom_records": READ_ATOM_RECORDS,
 }
 
 # The streaming jobs end in the same result as their table counterparts.

@@ -10,6 +10,8 @@ jobs' defaults.
 
 from __future__ import annotations
 
+from mdspark.plans.upload_sql import UPLOAD_SQL
+
 # Deduplicated coordinates, the run dimension, the topology and the
 # labelled trajectory shared by the statements below.
 _DEDUP = """dc AS (
@@ -462,4 +464,4 @@ _NAMED["stream_hydrogen_bonds"] = HYDROGEN_BONDS
 
 def reference_sql() -> dict[str, str]:
     """Job name to reference SQL, for every job SQL can state."""
-    return dict(_NAMED)
+    return {**_NAMED, **UPLOAD_SQL}

@@ -14,7 +14,7 @@ import os
 
 import pytest
 
-from mdspark.plans import analysis
+from mdspark.plans import analysis, files
 from mdspark.plans.reference_sql import reference_sql
 from mdspark.streaming import jobs as streaming
 
@@ -24,7 +24,7 @@ SQL = reference_sql()
 
 
 def _job(name: str):
-    return getattr(analysis, name, None) or getattr(streaming, name)
+    return getattr(analysis, name, None) or getattr(files, name, None) or getattr(streaming, name)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))

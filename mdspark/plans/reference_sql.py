@@ -413,6 +413,14 @@ WHERE frame IS NOT NULL AND atom_id IS NOT NULL AND res_id IS NOT NULL
 GROUP BY batch_id, frame, atom_id
 """
 
+# The merged trajectory of the coordinate stream: one row per key, the
+# earliest arrival and the number of deliveries.
+INGEST_COORDS_STREAM = """
+SELECT run_id, frame, atom_id, any_value(x) AS x, any_value(y) AS y, any_value(z) AS z,
+       min(ingested_at) AS first_ingested_at, CAST(count(*) AS INTEGER) AS n_deliveries
+FROM coords GROUP BY run_id, frame, atom_id
+"""
+
 _NAMED = {
     "clean_runs": CLEAN_RUNS,
     "attach_topology": ATTACH_TOPOLOGY,
@@ -460,6 +468,7 @@ _NAMED = {
 _NAMED["stream_average_structure"] = AVERAGE_STRUCTURE
 _NAMED["stream_frame_quality"] = FRAME_QUALITY
 _NAMED["stream_hydrogen_bonds"] = HYDROGEN_BONDS
+_NAMED["ingest_coords_stream"] = INGEST_COORDS_STREAM
 
 
 def reference_sql() -> dict[str, str]:

@@ -165,24 +165,35 @@ def stream_rmsd_atoms(spark: SparkSession, data_dir: str, atom_name: str = "CA",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Best-fit RMSD of every frame to its run's first frame, as frames stream in.
 
-    Each batch stores its new selected rows, then recomputes the RMSD of the
-    frames it touched.  When a batch brings an earlier frame (a new
-    reference) or completes the reference frame, every frame of that run is
-    recomputed.
+    The first frame is the smallest over the run's water-free rows, as in
+    ``rmsd_atoms``.  Each batch stores its new selected rows, then
+    recomputes the RMSD of the frames it touched.  When a batch brings an
+    earlier frame (a new reference) or completes the reference frame, every
+    frame of that run is recomputed.
     """
     base = _dirs(spark, "stream_rmsd_atoms", out_dir)
     rows_path, refs_path, out_path = f"{base}/rows", f"{base}/refs", f"{base}/rmsd"
-    pred = ~select.water_predicate() & (select.atom_name() == atom_name.strip())
-    stream = _labelled_stream(spark, data_dir, pred, max_files_per_trigger).select(*KEY, "x", "y", "z")
+    t = Tables(spark, data_dir)
+    # The reference is the smallest frame over all water-free rows, as in the
+    # table job, so the stream carries every water-free row; only the
+    # selected atoms are stored.  It keeps no state: repeated deliveries are
+    # collapsed when the RMSD is computed.
+    water_free = T.run_systems(t.runs).join(
+        T.topology_atoms(t.atoms).filter(~select.water_predicate()).select("system_id", "atom_id", "atom_name"),
+        "system_id",
+    ).select("run_id", "atom_id", (select.atom_name() == atom_name.strip()).alias("selected"))
+    src = table_stream(spark, data_dir, "coords", max_files_per_trigger)
+    stream = src.select(*KEY, "x", "y", "z").join(water_free, ["run_id", "atom_id"])
 
     def process(batch: DataFrame, bid: int) -> None:
         batch = batch.persist()
         try:
-            store.append_frames(batch, rows_path, bid)
+            chosen = batch.filter(F.col("selected")).select(*KEY, "x", "y", "z")
+            store.append_frames(chosen, rows_path, bid)
             prev = store.read_changes(spark, refs_path, "run_id bigint, ref_frame int")
             prev = store.latest_rows(prev, ["run_id"]).withColumnRenamed("ref_frame", "prev_ref")
             batch_min = batch.groupBy("run_id").agg(F.min("frame").alias("batch_min"))
-            touched = batch.select("run_id", "frame").distinct()
+            touched = chosen.select("run_id", "frame").distinct()
             refs = batch_min.join(prev, "run_id", "left").select(
                 "run_id",
                 F.least(F.coalesce("prev_ref", "batch_min"), F.col("batch_min")).alias("ref_frame"),
@@ -208,8 +219,8 @@ def stream_rmsd_atoms(spark: SparkSession, data_dir: str, atom_name: str = "CA",
             ref_frames = current.join(targets.select("run_id").distinct(), "run_id").select(
                 "run_id", F.col("ref_frame").alias("frame")
             )
-            needed = store.read_frames(spark, rows_path, targets.union(ref_frames))
-            result = rmsd.best_fit_rmsd(needed).join(targets, ["run_id", "frame"])
+            needed = store.read_frames(spark, rows_path, targets.union(ref_frames), chosen.schema)
+            result = rmsd.best_fit_rmsd(needed, current).join(targets, ["run_id", "frame"])
             store.append_batch(result, out_path, bid)
         finally:
             batch.unpersist()
@@ -241,7 +252,7 @@ def stream_hydrogen_bonds(spark: SparkSession, data_dir: str, out_dir: str | Non
         try:
             store.append_frames(batch, rows_path, bid)
             touched = batch.select("run_id", "frame").distinct()
-            frame_rows = store.read_frames(spark, rows_path, touched)
+            frame_rows = store.read_frames(spark, rows_path, touched, batch.schema)
             bonds = hbonds.hydrogen_bonds(frame_rows.repartition("run_id", "frame"), donors, topology)
             store.append_batch(bonds, bonds_path, bid)
             store.append_batch(touched, marks_path, bid)

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -50,9 +51,12 @@ def append_frames(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_frames(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
+def read_frames(spark: SparkSession, path: str, keys: DataFrame, schema: StructType) -> DataFrame:
     """The rows stored by ``append_frames`` for the ``(run_id, frame)`` pairs of ``keys``.
 
+    ``schema`` is that of the stored rows; stating it lets batches that
+    stored no rows read as empty.
+
     The keys carry their frame block into the join, so Spark prunes block
     folders at run time (dynamic partition pruning) and reads only the
     blocks the keys fall in, not the whole history.  Pruning is planned
@@ -64,7 +68,9 @@ def read_frames(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
         .withColumn("frame_block", frame_block(F.col("frame")))
         .filter(F.col("frame_block") > F.lit(-(2**31)))
     )
-    return spark.read.parquet(path).join(wanted, ["run_id", "frame", "frame_block"]).drop("frame_block", "batch_id")
+    stored = StructType([*schema.fields, StructField("batch_id", IntegerType()), StructField("frame_block", IntegerType())])
+    rows = spark.read.schema(stored).parquet(path)
+    return rows.join(wanted, ["run_id", "frame", "frame_block"]).drop("frame_block", "batch_id")
 
 
 def read_changes(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:

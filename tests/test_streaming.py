@@ -86,3 +86,41 @@ def test_hydrogen_bonds_when_frames_arrive_in_pieces(spark, small):
     want = analysis.hydrogen_bonds(spark, small).toPandas()
     assert len(want) > 0
     assert_same_rows(got, want, rel=1e-9, abs_tol=1e-9)
+
+
+def test_rmsd_reference_without_selected_atoms_arrives_last(spark, small):
+    # altered copy of the small tables: one run's first frame loses its CA atoms
+    # and arrives alone in the last batch
+    import pyarrow.compute as pc
+
+    coords = pq.read_table(f"{small}/coords.parquet")
+    atoms = pq.read_table(f"{small}/atoms.parquet", columns=["system_id", "atom_id", "atom_name"]).to_pylist()
+    runs = pq.read_table(f"{small}/runs.parquet", columns=["run_id", "system_id"]).to_pylist()
+    ca = {(a["system_id"], a["atom_id"]) for a in atoms if a["atom_name"].strip() == "CA"}
+    system_of = {r["run_id"]: r["system_id"] for r in runs}
+    run = min(system_of)
+    first = pc.min(pc.filter(coords["frame"], pc.equal(coords["run_id"], run))).as_py()
+    rows = coords.to_pylist()
+    late = [r for r in rows if r["run_id"] == run and r["frame"] == first and (system_of[run], r["atom_id"]) not in ca]
+    rest = [r for r in rows if not (r["run_id"] == run and r["frame"] == first)]
+    assert late
+    folder = tempfile.mkdtemp(prefix="mdspark-test-landing-")
+    import os
+    os.makedirs(f"{folder}/coords.parquet")
+    rest.sort(key=lambda r: -r["frame"])
+    step = -(-len(rest) // 3)
+    for i in range(3):
+        pq.write_table(pa.Table.from_pylist(rest[i * step:(i + 1) * step], coords.schema),
+                       f"{folder}/coords.parquet/part-{i:03d}.parquet")
+    pq.write_table(pa.Table.from_pylist(late, coords.schema), f"{folder}/coords.parquet/part-003.parquet")
+    pq.write_table(pa.Table.from_pylist(rest + late, coords.schema), f"{folder}/whole.parquet")
+    for name in ("runs", "atoms", "systems"):
+        shutil.copy(f"{small}/{name}.parquet", f"{folder}/{name}.parquet")
+    got = jobs.stream_rmsd_atoms(spark, folder, max_files_per_trigger=1).toPandas()
+    table_dir = tempfile.mkdtemp(prefix="mdspark-test-table-")
+    for name in ("runs", "atoms", "systems"):
+        shutil.copy(f"{small}/{name}.parquet", f"{table_dir}/{name}.parquet")
+    shutil.copy(f"{folder}/whole.parquet", f"{table_dir}/coords.parquet")
+    want = analysis.rmsd_atoms(spark, table_dir).toPandas()
+    assert want[want["run_id"] == run]["rmsd"].isna().all()
+    assert_same_rows(got, want, rel=1e-7, abs_tol=1e-9)

@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdspark.llm.columns import held_out
+from mdspark.llm.fingerprints import fingerprint_changes
 from mdspark.llm.jaccard_join import similar_documents
 from mdspark.llm.language import identify_language, learn_profiles
 from mdspark.llm.mixing import mix_sources
 from mdspark.llm.packing import pack_documents
+from mdspark.llm.quality import learn_quality, score_quality
+from mdspark.llm.rules import judge_quality
 from mdspark.llm.sanitise import KINDS, personal_data, written_spans
+from mdspark.llm.secret_scan import KINDS as SECRETS
+from mdspark.llm.secret_scan import scan_secrets
+from mdspark.llm.token_output import token_rows
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +56,37 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [_count_kind("entities", kind) for kind in KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(written_spans(F.col("entities")), 256).alias("base_sha256"), written_spans(F.col("spans")).alias("spans"))
+
+
+def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, and whether learned quality rules keep it."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return judge_quality(_documents(spark, data_dir), labels).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited copy, and how alike they are."""
+    return fingerprint_changes(_documents(spark, data_dir))
+
+
+def write_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as packed rows of 2048 token ids."""
+    return token_rows(_documents(spark, data_dir))
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the four folds not held out."""
+    docs = _documents(spark, data_dir)
+    learn = ~held_out(F.col("doc_id"))
+    model = learn_quality(docs.where(learn), spark.read.parquet(f"{data_dir}/labels.parquet").where(learn))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score_quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def find_secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of secrets in every document, by known form and by entropy."""
+    found = scan_secrets(_documents(spark, data_dir))
+    counts = [_count_kind("base", kind) for kind in SECRETS]
+    return found.select(
+        "doc_id", *counts, F.sha2(written_spans(F.col("base")), 256).alias("base_sha256"), written_spans(F.col("spans")).alias("spans"))

@@ -10,24 +10,36 @@ from functools import lru_cache
 # Pieces of lower-case Latin-1 text that the word vocabulary encodes one by one.
 _LETTER, _NUMBER = "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾"
 _PIECES = re.compile(rf"[{_LETTER}]+|'(?:[stmd]|re|ve|ll)|[{_NUMBER}]|[^\s\x1c-\x1f{_LETTER}{_NUMBER}]+")
-_UNUSUAL = re.compile("[\x1c-\x1f]|<\\|")
-_CACHED_WORDS = 400_000
+# Texts with these are encoded whole: special tokens, and controls that count as
+# white space in only one of the two.
+_UNUSUAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
+_CACHED_WORDS = 600_000
+
+# Byte-level vocabularies write a byte as its character where that is printable,
+# and the others as the characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
 class _WordIds(dict):
-    """Little-endian 32-bit ids by word, filled on demand and bounded in size."""
+    """Little-endian 32-bit ids by word, filled on demand.
+
+    Once full, the words seen since the last time it was are enough to go on
+    with, so it never holds more than twice its limit.
+    """
 
-    def __init__(self, tokenizer) -> None:
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+    def __init__(self, model) -> None:
+        self.model, self.older = model, {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        if word.isascii():
-            ids = array("I", [t.id for t in self.model.tokenize(word)])
-        else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids)
-        self[word] = found = ids.tobytes()
+        found = self.older.get(word)
+        if found is None:
+            written = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(_BYTES)
+            found = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+        self[word] = found
         return found
 
 
@@ -42,7 +54,7 @@ def word_vocabulary(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    cache = _WordIds(tokenizer)
+    cache = _WordIds(tokenizer.model)
 
     def encode(text: str) -> bytes:
         try:
@@ -50,7 +62,7 @@ def word_vocabulary(path: str):
         except UnicodeEncodeError:
             plain = False
         else:
-            plain = not _UNUSUAL.search(text)
+            plain = not any(part in text for part in _UNUSUAL)
         if plain:
             return b"".join(map(cache.__getitem__, _PIECES.findall(text.lower())))
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

@@ -17,53 +17,69 @@ from pyspark.sql import functions as F
 from mdspark.llm.words import CHUNK_CHARS, chunks, hash_shingles, mix
 
 SAMPLES = 64
-_SALTS = np.random.default_rng(5).integers(0, 1 << 32, (SAMPLES, 3), dtype=np.uint32)
-
-
-def _uniform(shingles: np.ndarray, salt: np.uint32) -> tuple[np.ndarray, np.ndarray]:
-    """Two numbers in (0, 1) per shingle."""
-    x = (shingles ^ salt) * np.uint32(0x85EBCA6B)
-    x = (x ^ (x >> np.uint32(15))) * np.uint32(0xC2B2AE35)
-    x ^= x >> np.uint32(16)
-    scale = np.float32(1 / 65536)
-    return ((x >> np.uint32(16)).astype(np.float32) + np.float32(0.5)) * scale, ((x & np.uint32(0xFFFF)).astype(np.float32) + np.float32(0.5)) * scale
+_SALTS = np.random.default_rng(5).integers(0, 1 << 32, (SAMPLES, 4), dtype=np.uint32)
+# Texts of about this many characters are sampled together, so that the
+# arrays stay in the processor's cache.
+_CACHED_CHARS = 1 << 18
+_SMALL = np.float32(2**-32)
+_LEAST = np.float32(2**-33)
+
+
+def _uniform(shingles: np.ndarray, salt: np.uint32) -> np.ndarray:
+    """A number in (0, 1] per shingle."""
+    x = shingles ^ salt
+    x *= np.uint32(0x85EBCA6B)
+    x ^= x >> np.uint32(15)
+    x *= np.uint32(0xC2B2AE35)
+    even = x.astype(np.float32)
+    even *= _SMALL
+    even += _LEAST
+    return even
 
 
 def fingerprints(texts: list[str | None], width: int = 5) -> np.ndarray:
     """One row of ``SAMPLES`` 16-bit values per text; null is an empty text.
 
-    For every place, each shingle of weight w draws r and c from a gamma
-    distribution and b evenly, all fixed by the shingle; with
-    t = floor(ln w / r + b) it scores ln c - r (t - b + 1). The shingle and t of
-    the lowest score are the sample.
+    For every place, a shingle of weight w draws r and c from a gamma(2)
+    distribution and b evenly, all fixed by the shingle. With
+    t = floor(ln w / r + b) it scores c exp(-r (t - b + 1)); the shingle and t
+    of the lowest score are the sample.
+
+    r and b come from two exponential draws e and f as r = e + f and
+    b = f / r. Then r (1 - b) is e alone, and a shingle of weight 1, for which
+    t is 0, needs neither r nor b.
     """
     rows = []
-    for part in chunks(texts):
+    for part in chunks(texts, _CACHED_CHARS):
         shingles, ends = hash_shingles(texts[part], width)
         sets = [np.unique(shingles[a:b], return_counts=True) for a, b in zip(ends[:-1], ends[1:])]
         terms = np.concatenate([t for t, _ in sets])
         weights = np.concatenate([w for _, w in sets])
-        starts = np.concatenate([[0], np.cumsum([len(t) for t, _ in sets])[:-1]])
-        short, low = (terms >> np.uint64(32)).astype(np.uint32), terms & np.uint64(0xFFFFFFFF)
+        sizes = np.array([len(t) for t, _ in sets])
+        starts = np.cumsum(sizes) - sizes
+        short = (terms >> np.uint64(32)).astype(np.uint32)
         heavy = np.flatnonzero(weights > 1)
         depth = np.log(weights[heavy]).astype(np.float32)
         out = np.empty((len(sets), SAMPLES), np.uint16)
-        for k in range(SAMPLES):
-            u, v = _uniform(short, _SALTS[k, 0])
-            spread = -np.log(u * v)
-            u, v = _uniform(short, _SALTS[k, 1])
-            score = np.log(-np.log(u * v))
-            even, _ = _uniform(short, _SALTS[k, 2])
-            step = np.floor(depth / spread[heavy] + even[heavy])
-            score -= spread * (1 - even)
-            score[heavy] -= spread[heavy] * step
-            # Floats of either sign in an order that integers keep.
-            bits = score.view(np.uint32)
-            order = np.where(bits >> np.uint32(31), ~bits, bits | np.uint32(1 << 31)).astype(np.uint64)
-            named = low.copy()
-            named[heavy] = (low[heavy] + step.astype(np.uint64) * np.uint64(0x9E3779B1)) & np.uint64(0xFFFFFFFF)
-            least = np.minimum.reduceat(order << np.uint64(32) | named, starts)
-            out[:, k] = mix(least & np.uint64(0xFFFFFFFF)) >> np.uint64(48)
+        for k, salts in enumerate(_SALTS):
+            c = _uniform(short, salts[0])
+            c *= _uniform(short, salts[1])
+            np.log(c, out=c)
+            u = _uniform(short, salts[2])
+            score = np.negative(c, out=c)
+            score *= u
+            e, f = -np.log(u[heavy]), -np.log(_uniform(short[heavy], salts[3]))
+            r = e + f + np.float32(1e-9)
+            t = np.floor((depth + f) / r)
+            score[heavy] *= np.exp(-r * t)
+            least = np.repeat(np.minimum.reduceat(score, starts), sizes)
+            # Of equal scores the smallest shingle counts, so it is written last.
+            won = np.flatnonzero(score == least)[::-1]
+            named = terms[won]
+            if len(heavy):
+                at = np.minimum(np.searchsorted(heavy, won), len(heavy) - 1)
+                named = named + np.where(heavy[at] == won, t[at], 0).astype(np.uint64)
+            out[np.searchsorted(starts, won, "right") - 1, k] = mix(named) >> np.uint64(48)
         rows.append(out)
     return np.concatenate(rows) if rows else np.empty((0, SAMPLES), np.uint16)
 

@@ -14,13 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mdspark.llm.words import CHUNK_CHARS, chunks, hash_shingles, mix
+from mdspark.llm.words import CHUNK_CHARS, chunks, hash_shingles, mix, slices
 
 SAMPLES = 64
 _SALTS = np.random.default_rng(5).integers(0, 1 << 32, (SAMPLES, 4), dtype=np.uint32)
-# Texts of about this many characters are sampled together, so that the
-# arrays stay in the processor's cache.
-_CACHED_CHARS = 1 << 18
 _SMALL = np.float32(2**-32)
 _LEAST = np.float32(2**-33)
 
@@ -50,7 +47,7 @@ def fingerprints(texts: list[str | None], width: int = 5) -> np.ndarray:
     t is 0, needs neither r nor b.
     """
     rows = []
-    for part in chunks(texts, _CACHED_CHARS):
+    for part in chunks(texts):
         shingles, ends = hash_shingles(texts[part], width)
         sets = [np.unique(shingles[a:b], return_counts=True) for a, b in zip(ends[:-1], ends[1:])]
         terms = np.concatenate([t for t, _ in sets])
@@ -106,7 +103,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
     size = 0
-    for batch in batches:
+    for batch in slices(batches):
         for row in zip(*(column.to_pylist() for column in batch.columns)):
             held.append(row)
             size += len(row[1] or "")

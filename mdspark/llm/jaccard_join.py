@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mdspark.llm.components import connected_components
 from mdspark.llm.storage import stored
-from mdspark.llm.words import chunks, hash_shingles, hash_words, mix
+from mdspark.llm.words import chunks, hash_shingles, hash_words, mix, slices
 
 # One verification task compares two blocks of at most about this many texts
 # and shingles each.
@@ -49,7 +49,7 @@ def _sign(width: int, bands: int, rows: int):
     odd = draws.integers(0, 1 << 31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids, texts = batch.column(0), batch.column(1).to_pylist()
             for part in chunks(texts):
                 own = texts[part]

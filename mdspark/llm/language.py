@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mdspark.llm.words import slices
+
 UNKNOWN = "und"
 _BITS = 21
 _SPACE = 32
@@ -78,7 +80,7 @@ class LanguageProfiles:
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         held: dict[str, list] = {}
         for language, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             held.setdefault(language, []).append(count_ngrams(text))

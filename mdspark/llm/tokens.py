@@ -13,7 +13,7 @@ _PIECES = re.compile(rf"[{_LETTER}]+|'(?:[stmd]|re|ve|ll)|[{_NUMBER}]|[^\s\x1c-\
 # Texts with these are encoded whole: special tokens, and controls that count as
 # white space in only one of the two.
 _UNUSUAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 150_000
 
 # Byte-level vocabularies write a byte as its character where that is printable,
 # and the others as the characters from 256 on.

@@ -10,8 +10,11 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-CHUNK_CHARS = 1 << 20
+# Texts of about this many characters are hashed together; what that takes
+# stays small beside a worker's memory.
+CHUNK_CHARS = 1 << 18
 _SEED = np.random.default_rng(20240607)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -36,6 +39,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough to copy into Python."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def chunks(texts: list[str | None], size: int = CHUNK_CHARS) -> Iterator[slice]:
     """Slices of ``texts`` of about ``size`` characters; no text is split."""
     start = held = 0

@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller ones, to its smallest neighbour, so the number of links never
     grows and paths shrink exponentially.
     """
-    links = stored(links.where("a > b").select("a", "b").distinct(), "links")
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(links.distinct(), "links")
     state = None
     while True:
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -102,7 +102,7 @@ def learn_profiles(labelled: DataFrame, size: int = 300, documents: int = 2000)
     totals = known.groupBy("lang").agg((documents / F.count("*")).alias("share"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20)
     counts = (
-        known.join(totals, "lang").where(drawn).select("lang", "text")
+        known.join(F.broadcast(totals), "lang").where(drawn).select("lang", "text")
         .mapInArrow(_count_by_language, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")

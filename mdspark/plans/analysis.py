@@ -96,9 +96,17 @@ def preview(spark: SparkSession, data_dir: str, n: int = 20, mask: str | None =
     return select.preview(_masked(_labelled(spark, data_dir, pred, cluster=None)), n)
 
 
-def frame_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Status of every frame; writes it, and apart the rows of frames fit for
+    analysis (``coords``) and of the others (``quarantine``)."""
     t = Tables(spark, data_dir)
-    return quality.frame_quality(t.coords, t.runs, t.systems)
+    out_dir = out_dir or fresh_dir(spark, "frame_quality")
+    quality.frame_quality(t.coords, t.runs, t.systems).write.mode("overwrite").parquet(f"{out_dir}/quality")
+    status = spark.read.parquet(f"{out_dir}/quality")
+    good, held = quality.quarantine(t.coords, status)
+    good.write.mode("overwrite").parquet(f"{out_dir}/coords")
+    held.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return status
 
 
 def frame_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,8 +270,12 @@ def hbond_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return hbonds.hbond_occupancy(hydrogen_bonds(spark, data_dir), t.coords)
 
 
-def read_atom_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return atom_records.read_atom_records(Tables(spark, data_dir).atom_lines)
+def read_atom_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of the good lines; writes the bad ones to ``quarantine``."""
+    lines = Tables(spark, data_dir).atom_lines
+    out_dir = out_dir or fresh_dir(spark, "read_atom_records")
+    atom_records.bad_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return atom_records.read_atom_records(lines)
 
 
 def write_pdb(spark: SparkSession, data_dir: str, out_dir: str | None = None, mask: str | None = None) -> DataFrame:

@@ -51,8 +51,7 @@ def ingest_topology(spark: SparkSession, data_dir: str, out_dir: str | None = No
     files = uploads(spark, data_dir).topology_files
     parsed = topo.per_file(files)
     atoms = topo.topology_atoms(parsed.filter(F.col("valid")))
-    if out_dir is None:
-        return atoms
+    out_dir = _out(spark, "ingest_topology", out_dir)
     atoms.write.mode("overwrite").parquet(f"{out_dir}/atoms")
     parsed.filter(~F.col("valid")).select("file_id", "file_name", "reason").write.mode("overwrite").parquet(
         f"{out_dir}/quarantine"
@@ -83,12 +82,13 @@ def trajectory_file_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return traj.trajectory_file_frames(uploads(spark, data_dir).trajectory_files)
 
 
-def ingest_trajectory_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode every readable file; with ``out_dir``, write rows and quarantine."""
+def ingest_trajectory_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_byte_order: str = "little"
+) -> DataFrame:
+    """Decode every readable file; write the coordinates and the quarantine list."""
     files = uploads(spark, data_dir).trajectory_files
-    rows = traj.ingest_trajectory_files(files)
-    if out_dir is None:
-        return rows
+    rows = traj.ingest_trajectory_files(files, time_byte_order)
+    out_dir = _out(spark, "ingest_trajectory_files", out_dir)
     rows.write.mode("overwrite").parquet(f"{out_dir}/coords")
     traj.unreadable_files(files).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/coords")
@@ -197,7 +197,7 @@ def files_distance(
     start: int | None = None, end: int | None = None, step: int = 1, out_dir: str | None = None,
 ) -> DataFrame:
     rows = _loaded_runs(spark, data_dir).filter(~select.water_predicate())
-    if start is not None or end is not None:
+    if start is not None or end is not None or step != 1:
         rows = rows.filter(select.frames_predicate(start or 1, end if end is not None else 2**31 - 1, step))
     out = _from_runs(geometry.distance(rows, i, j), "frame", "distance")
     text.write_series(text.series_lines(out, "distance", RUN), _out(spark, "files_distance", out_dir), RUN)

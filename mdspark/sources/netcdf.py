@@ -213,32 +213,21 @@ def file_summary(buf: bytes) -> tuple[int | None, int | None, bool]:
     return header.numrecs, header.dim_length("atom"), is_complete(header, len(buf))
 
 
-# Big-endian reads of little-endian small integers and multiples of 0.5
-# land far below this magnitude; real times in ps never do.
-_IMPLAUSIBLY_SMALL = 1e-30
-
-
 def _time_values(buf: bytes, header: Header, byte_order: str) -> np.ndarray:
-    """The ``time`` variable, read big-endian as the format prescribes.
+    """The ``time`` variable in the given byte order.
 
-    Some writers store this one variable in little-endian host order; read
-    big-endian, every non-zero value is then vanishingly small (around
-    1e-38 and below).  ``byte_order="auto"`` detects exactly that case and
-    re-reads the bytes little-endian.
+    The format prescribes big-endian values; the engines that write the
+    uploads store this one variable little-endian.
     """
+    if byte_order not in ("little", "big"):
+        raise ValueError("byte order of time must be 'little' or 'big'")
     raw = read_record_variable(buf, header, "time").reshape(header.numrecs)
-    if byte_order == "big":
-        return raw.astype(np.float64)
-    swapped = raw.view(raw.dtype.newbyteorder())
     if byte_order == "little":
-        return swapped.astype(np.float64)
-    nonzero = raw[raw != 0]
-    if nonzero.size and np.all(np.abs(nonzero) < _IMPLAUSIBLY_SMALL) and np.all(np.isfinite(swapped)):
-        return swapped.astype(np.float64)
+        raw = raw.view(raw.dtype.newbyteorder())
     return raw.astype(np.float64)
 
 
-def decode_coordinates(buf: bytes, time_byte_order: str = "auto") -> tuple[np.ndarray, np.ndarray]:
+def decode_coordinates(buf: bytes, time_byte_order: str = "little") -> tuple[np.ndarray, np.ndarray]:
     """``(coordinates[frame, atom, 3] as float64, time[frame] as float64)``.
 
     Raises ``FormatError`` for unreadable or cut-off files.  float32 values

@@ -70,7 +70,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], time_byte_order: str = "little") -> Iterator[pa.RecordBatch]:
     names = ["file_id", "frame", "atom_id", "x", "y", "z", "time_ps"]
     for batch in batches:
         ids = batch.column("file_id").to_pylist()
@@ -81,7 +81,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if body is None or firsts[i] is None:
                 continue
             try:
-                coords, time = netcdf.decode_coordinates(body)
+                coords, time = netcdf.decode_coordinates(body, time_byte_order)
             except (netcdf.FormatError, ValueError):
                 continue
             n_frames, n_atoms = coords.shape[0], coords.shape[1]
@@ -134,14 +134,15 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     return files.select("file_id", "file_name").join(bad, "file_id")
 
 
-def ingest_trajectory_files(files: DataFrame) -> DataFrame:
+def ingest_trajectory_files(files: DataFrame, time_byte_order: str = "little") -> DataFrame:
     """Every readable file as one row per (frame, atom); copies keep their file_id.
 
     Unreadable files (header fails, cut off) give no rows; see
-    ``unreadable_files`` for the quarantine list.
+    ``unreadable_files`` for the quarantine list.  ``time_byte_order`` says how
+    the files store their times, ``little`` or ``big``.
     """
     src = files.select("file_id", first_frame(F.col("file_name")).alias("first_frame"), "body")
-    return src.mapInArrow(_decode, COORD_SCHEMA)
+    return src.mapInArrow(lambda batches: _decode(batches, time_byte_order), COORD_SCHEMA)
 
 
 def check_atom_counts(frames: DataFrame, topology: DataFrame) -> DataFrame:

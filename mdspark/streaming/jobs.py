@@ -190,7 +190,7 @@ def stream_rmsd_atoms(spark: SparkSession, data_dir: str, atom_name: str = "CA",
         try:
             chosen = batch.filter(F.col("selected")).select(*KEY, "x", "y", "z")
             store.append_frames(chosen, rows_path, bid)
-            prev = store.read_changes(spark, refs_path, "run_id bigint, ref_frame int")
+            prev = store.read_changes(spark, refs_path, "run_id bigint, ref_frame int", before=bid)
             prev = store.latest_rows(prev, ["run_id"]).withColumnRenamed("ref_frame", "prev_ref")
             batch_min = batch.groupBy("run_id").agg(F.min("frame").alias("batch_min"))
             touched = chosen.select("run_id", "frame").distinct()
@@ -210,7 +210,9 @@ def stream_rmsd_atoms(spark: SparkSession, data_dir: str, atom_name: str = "CA",
             # Every stored frame has a row in the result log (each batch scores
             # the frames it touched), so a changed run's frames come from that
             # per-frame log rather than from the per-atom rows.
-            known = store.read_changes(spark, out_path, "run_id bigint, frame int, rmsd double").select("run_id", "frame")
+            known = store.read_changes(
+                spark, out_path, "run_id bigint, frame int, rmsd double", before=bid
+            ).select("run_id", "frame")
             targets = (
                 touched.join(changed, "run_id", "left_anti")
                 .union(known.union(touched).join(changed, "run_id"))

@@ -73,13 +73,24 @@ def read_frames(spark: SparkSession, path: str, keys: DataFrame, schema: StructT
     return rows.join(wanted, ["run_id", "frame", "frame_block"]).drop("frame_block", "batch_id")
 
 
-def read_changes(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """All stored batches with their ``batch_id``; None before the first batch."""
+def read_changes(
+    spark: SparkSession, path: str, schema: str | None = None, before: int | None = None
+) -> DataFrame | None:
+    """All stored batches with their ``batch_id``; None before the first batch.
+
+    A batch that is replayed after a crash finds its own earlier output. With
+    ``before`` it reads only older batches, so it can write its own again.
+    """
     if not path_exists(spark, path):
         if schema is None:
             return None
         return spark.createDataFrame([], f"{schema}, batch_id int")
-    return spark.read.parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(f"{schema}, batch_id int")
+    changes = reader.parquet(path)
+    if before is None:
+        return changes
+    # Files of this and later batches are pruned by their folder.
+    return changes.filter(F.col("batch_id") < before)
 
 
 def latest_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:

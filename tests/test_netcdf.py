@@ -15,7 +15,7 @@ def test_round_trip(version):
     xyz = rng.normal(size=(7, 5, 3)).astype(np.float32)
     time = np.arange(7, dtype=np.float32) * 2.5
     body = netcdf.write_trajectory(xyz, time, version)
-    coords, t = netcdf.decode_coordinates(body)
+    coords, t = netcdf.decode_coordinates(body, "big")
     assert np.array_equal(coords, xyz.astype(np.float64))
     assert np.array_equal(t, time.astype(np.float64))
     assert netcdf.file_summary(body) == (7, 5, True)
@@ -29,14 +29,15 @@ def test_cut_off_and_garbage_files():
     assert netcdf.file_summary(b"not a netcdf file") == (None, None, False)
 
 
-def test_little_endian_time_is_detected():
+@pytest.mark.parametrize("step", [10.0, 0.1])
+def test_time_is_little_endian_by_default(step):
     body = bytearray(netcdf.write_trajectory(np.zeros((3, 2, 3), dtype=np.float32), np.array([0, 10, 20], np.float32)))
     header = netcdf.parse_header(bytes(body))
     var = header.variables["time"]
     for k in range(3):
         at = var.begin + k * header.recsize
-        body[at:at + 4] = np.array([10.0 * k], dtype="<f4").tobytes()
-    assert list(netcdf.decode_coordinates(bytes(body))[1]) == [0.0, 10.0, 20.0]
+        body[at:at + 4] = np.array([step * k], dtype="<f4").tobytes()
+    assert list(netcdf.decode_coordinates(bytes(body))[1]) == [float(np.float32(step * k)) for k in range(3)]
 
 
 def test_ingestion_numbers_frames_from_file_names(spark):

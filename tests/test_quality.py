@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from mdspark.operators import quality
+from mdspark.plans import analysis
 
 from helpers import coords
 
@@ -28,3 +29,11 @@ def test_gaps_inside_runs_only(spark):
     rows = [(r, f, 1, 0.0, 0.0, 0.0) for r, fs in frames.items() for f in fs]
     got = sorted((r["run_id"], r["frame"]) for r in quality.frame_gaps(coords(spark, rows), block=4).collect())
     assert got == [(1, 5), (1, 6), (1, 7), (1, 10), (1, 11)]
+
+
+def test_frames_are_set_apart(spark, small, tmp_path):
+    status = analysis.frame_quality(spark, small, str(tmp_path))
+    held = spark.read.parquet(f"{tmp_path}/quarantine").select("run_id", "frame").distinct()
+    good = spark.read.parquet(f"{tmp_path}/coords").select("run_id", "frame").distinct()
+    assert held.count() == status.where("status <> 'complete'").count() > 0
+    assert good.count() == status.where("status = 'complete'").count()

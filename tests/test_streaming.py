@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import numpy as np
+import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from mdspark.operators import structure
 from mdspark.plans import analysis
 from mdspark.operators import trajectory as T
-from mdspark.streaming import jobs
+from mdspark.streaming import jobs, store
 
 from compare import assert_same_rows
 
@@ -124,3 +125,24 @@ def test_rmsd_reference_without_selected_atoms_arrives_last(spark, small):
     want = analysis.rmsd_atoms(spark, table_dir).toPandas()
     assert want[want["run_id"] == run]["rmsd"].isna().all()
     assert_same_rows(got, want, rel=1e-7, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_rmsd_restarts_after_a_crash_inside_a_batch(spark, small, monkeypatch, written):
+    src, out = _landing(small, 3, "newest first"), tempfile.mkdtemp(prefix="mdspark-test-restart-")
+    append = store.append_batch
+
+    def crash(df, path, batch_id):
+        last = batch_id == 1 and path.endswith("/rmsd")
+        if written or not last:
+            append(df, path, batch_id)
+        if last:
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(store, "append_batch", crash)
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped for the test"):
+            jobs.stream_rmsd_atoms(spark, src, out_dir=out, max_files_per_trigger=1)
+    monkeypatch.setattr(store, "append_batch", append)
+    got = jobs.stream_rmsd_atoms(spark, src, out_dir=out, max_files_per_trigger=1).toPandas()
+    assert_same_rows(got, analysis.rmsd_atoms(spark, small).toPandas(), rel=1e-7, abs_tol=1e-9)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mdspark.llm.storage import stored
-from mdspark.llm.tokens import vocabulary_path, word_vocabulary
+from mdspark.llm.tokens import CACHED_WORDS, vocabulary_path, word_vocabulary
 
 # Documents of one length are ranked in groups of about this many.
 RANKED_ROWS = 200_000
@@ -90,9 +90,9 @@ def plan_bins(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
-def _cut(path: str, capacity: int, end_id: int):
+def _cut(path: str, capacity: int, end_id: int, cached_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_vocabulary(path), end_id.to_bytes(4, "little")
+        encode, end = word_vocabulary(path, cached_words), end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0), batch.column(1)):
@@ -108,12 +108,15 @@ def _cut(path: str, capacity: int, end_id: int):
     return run
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048, end_id: int = 0, cached_words: int = CACHED_WORDS
+) -> DataFrame:
     """Tokenize ``docs`` and give every piece its place in a packed sequence.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Each
     text is encoded whole with the tokenizer file ``vocabulary`` and followed
-    by ``end_id``. Only documents longer than ``capacity`` tokens are cut.
+    by ``end_id``. Only documents longer than ``capacity`` tokens are cut. More
+    ``cached_words`` save time where workers have the memory.
 
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids
     of the document before it), ``length``, ``ids_crc32`` (of its
@@ -124,7 +127,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     path = vocabulary or vocabulary_path("word_bpe_49k.json")
     pieces = stored(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-            _cut(path, capacity, end_id), "doc_id long, piece int, start long, length long, ids_crc32 long"),
+            _cut(path, capacity, end_id, cached_words), "doc_id long, piece int, start long, length long, ids_crc32 long"),
         "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = plan_bins(counts, capacity)

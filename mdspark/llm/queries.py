@@ -29,7 +29,7 @@ def _count_kind(spans: str, kind: str) -> Column:
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in sequences of at most 2048 tokens."""
-    return pack_documents(_documents(spark, data_dir))
+    return pack_documents(_documents(spark, data_dir), cached_words=600_000)
 
 
 def mix_to_weights(spark: SparkSession, data_dir: str) -> DataFrame:

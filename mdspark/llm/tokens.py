@@ -13,7 +13,7 @@ _PIECES = re.compile(rf"[{_LETTER}]+|'(?:[stmd]|re|ve|ll)|[{_NUMBER}]|[^\s\x1c-\
 # Texts with these are encoded whole: special tokens, and controls that count as
 # white space in only one of the two.
 _UNUSUAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
-_CACHED_WORDS = 150_000
+CACHED_WORDS = 150_000
 
 # Byte-level vocabularies write a byte as its character where that is printable,
 # and the others as the characters from 256 on.
@@ -28,11 +28,11 @@ class _WordIds(dict):
     with, so it never holds more than twice its limit.
     """
 
-    def __init__(self, model) -> None:
-        self.model, self.older = model, {}
+    def __init__(self, model, limit: int) -> None:
+        self.model, self.limit, self.older = model, limit, {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= _CACHED_WORDS:
+        if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
         found = self.older.get(word)
@@ -44,17 +44,18 @@ class _WordIds(dict):
 
 
 @lru_cache(maxsize=2)
-def word_vocabulary(path: str):
+def word_vocabulary(path: str, cached_words: int = CACHED_WORDS):
     """Encoder for a lower-casing word vocabulary: text to 32-bit ids as bytes.
 
     Equal to encoding the whole text without special tokens. Words repeat, so
-    most are looked up; texts beyond Latin-1 are encoded whole.
+    most are looked up; texts beyond Latin-1 are encoded whole. The cache takes
+    up to about 300 bytes for each of ``cached_words``.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    cache = _WordIds(tokenizer.model)
+    cache = _WordIds(tokenizer.model, cached_words)
 
     def encode(text: str) -> bytes:
         try:

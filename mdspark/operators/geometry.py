@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from mdspark.functions import vectors as V
 from mdspark.operators.select import atom_name, mask_predicate
-from mdspark.operators.structure import centroid
 
 
 def lowest_atom(cond: Column, prefix: str) -> list[Column]:
@@ -111,14 +110,6 @@ def distance_between(labelled: DataFrame, mask1: str, mask2: str) -> DataFrame:
     )
 
 
-def centroid_distance(rows_a: DataFrame, rows_b: DataFrame) -> DataFrame:
-    """Distance between two per-frame point tables ``(run_id, frame, x, y, z)``."""
-    ca = centroid(rows_a).select("run_id", "frame", *[F.col(c).alias(f"a{c}") for c in "xyz"])
-    cb = centroid(rows_b).select("run_id", "frame", *[F.col(c).alias(f"b{c}") for c in "xyz"])
-    joined = ca.join(cb, ["run_id", "frame"])
-    return joined.select("run_id", "frame", V.distance(V.point("a"), V.point("b")).alias("distance"))
-
-
 def angle(coords: DataFrame, a: int, b: int, c: int, unit: str = "degrees") -> DataFrame:
     """Angle at vertex ``b`` of atoms ``a``-``b``-``c`` in every frame."""
     picked = pick_atoms(coords, [a, b, c])

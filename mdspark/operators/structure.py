@@ -15,9 +15,9 @@ from mdspark.functions.vectors import is_finite
 def average_structure(rows: DataFrame) -> DataFrame:
     """Mean position of each atom over its distinct frames (no fitting).
 
-    ``rows`` must be one row per ``(run_id, frame, atom_id)``; cluster them
-    ``BY_ATOM`` so this aggregate reuses the dedup exchange.  A NaN in any
-    frame makes that mean NaN.
+    ``rows`` must be one row per ``(run_id, frame, atom_id)``.  Sums combine
+    map-side, so an atom's frames never meet in one task.  A NaN in any frame
+    makes that mean NaN.
     """
     return rows.groupBy("run_id", "atom_id").agg(
         F.avg("x").alias("x"),

@@ -7,13 +7,13 @@ callers say how the result will be used next:
 
 * ``BY_FRAME``  -- per-frame work (centroids, RMSD, geometry, imaging,
   hydrogen bonds) clusters on ``(run_id, frame)``;
-* ``BY_ATOM``   -- per-atom work over all frames (averages, extents)
-  clusters on ``(run_id, atom_id)``.
+* ``None``      -- per-atom work over all frames (averages) clusters on the
+  full key, then combines partial sums, since one atom's history grows with
+  the run.
 
-The single hash exchange of the dedup then also satisfies the later
-aggregate, window or join on those keys, so the whole analysis costs one
-shuffle of the trajectory.  Neither key can concentrate a hot run in one
-task: a frame is bounded by the system size and an atom by the frame count.
+The hash exchange of a dedup ``BY_FRAME`` also satisfies the later aggregate,
+window or join on those keys, so the whole analysis costs one shuffle of the
+trajectory, and no group is larger than a frame.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 KEY = ["run_id", "frame", "atom_id"]
 BY_FRAME = ("run_id", "frame")
-BY_ATOM = ("run_id", "atom_id")
 XYZ = ["x", "y", "z"]
 LABELS = ["atom_name", "res_name", "res_id", "mol_id", "mass"]
 LABELLED = ["run_id", "frame", "atom_id", "atom_name", "res_name", "res_id", "mol_id", "mass", "x", "y", "z"]
@@ -61,20 +60,26 @@ def run_systems(runs: DataFrame) -> DataFrame:
 
 
 BROADCAST_ROWS = 2_000_000
+SALTS = 64
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str = "inner",
                    max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join a small dimension table, broadcast only behind a size check.
 
-    Used where the join key is coarse (``run_id``): a shuffle join on it
-    would put a whole hot run in one task.  The dimension is counted first;
-    beyond ``max_rows`` the join falls back to a shuffle join, where adaptive
-    skew-join splitting takes over.
+    Used where the join key is coarse (``run_id``) and one key may hold a
+    large share of ``fact``.  ``dim`` has one row per key and a few numbers a
+    row, so ``max_rows`` rows stay near 100 MB.  Beyond that, both sides are
+    shuffled on the key and a salt: ``dim`` is repeated for each of ``SALTS``
+    salts, and the rows of one key spread over as many tasks.  ``how`` is
+    ``inner`` or ``left``.
     """
     if dim.count() <= max_rows:
         return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    salt = F.pmod(F.xxhash64(*fact.columns), F.lit(SALTS)).cast("int")
+    copies = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return fact.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def topology_atoms(atoms: DataFrame) -> DataFrame:
@@ -140,7 +145,3 @@ def attach_topology(
 
 def is_water() -> Column:
     return F.trim(F.col("res_name")) == "WAT"
-
-
-def not_water() -> Column:
-    return ~is_water()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mdspark.operators import geometry, hbonds, imaging, quality, rmsd, select, structure
 from mdspark.operators import trajectory as T
 from mdspark.plans.tables import Tables
-from mdspark.session import fresh_dir
+from mdspark.session import fresh_dir, stored
 from mdspark.sinks import text
 from mdspark.sources import atom_records
 
@@ -114,7 +114,7 @@ def frame_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = T.dedup(Tables(spark, data_dir).coords, cluster=T.BY_ATOM)
+    rows = T.dedup(Tables(spark, data_dir).coords, cluster=None)
     return structure.average_structure(rows)
 
 
@@ -137,16 +137,6 @@ def pair_with_reference(spark: SparkSession, data_dir: str, frame: int | None =
     return structure.pair_with_reference(rows, frame)
 
 
-def _first_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's smallest frame among its water-free labelled rows.
-
-    Reads only the key columns and aggregates map-side, so this second pass
-    over ``coords`` moves a few bytes per task, not the trajectory.
-    """
-    rows = _labelled(spark, data_dir, ~select.water_predicate(), cluster=None)
-    return rows.groupBy("run_id").agg(F.min("frame").alias("ref_frame"))
-
-
 def _selected(spark: SparkSession, data_dir: str, atom_filter) -> DataFrame:
     """Labelled rows of a selection, deduplication left to the consumer."""
     t = Tables(spark, data_dir)
@@ -155,16 +145,27 @@ def _selected(spark: SparkSession, data_dir: str, atom_filter) -> DataFrame:
     return T.join_dimension(coords, T.run_systems(t.runs), "run_id").join(topo, ["system_id", "atom_id"])
 
 
+def _solute_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(run_id, frame)`` of every frame with a water-free row.
+
+    Reads only the key columns and aggregates map-side, so this second pass
+    over ``coords`` moves one row per frame and task, not the trajectory.
+    """
+    return _selected(spark, data_dir, ~select.water_predicate()).select("run_id", "frame").distinct()
+
+
 def rmsd_atoms(spark: SparkSession, data_dir: str, atom_name: str = "CA") -> DataFrame:
+    """Best-fit RMSD over atoms of one name, a row for every water-free frame."""
     pred = ~select.water_predicate() & (select.atom_name() == atom_name.strip())
-    return rmsd.best_fit_rmsd(_selected(spark, data_dir, pred), _first_frames(spark, data_dir))
+    return rmsd.best_fit_rmsd(_selected(spark, data_dir, pred), _solute_frames(spark, data_dir))
 
 
 def rmsd_residues(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    """Best-fit RMSD over residues 1 to ``n`` (all by default)."""
     pred = ~select.water_predicate()
     if n is not None:
         pred = pred & (F.col("res_id") <= n)
-    return rmsd.best_fit_rmsd(_selected(spark, data_dir, pred), _first_frames(spark, data_dir))
+    return rmsd.best_fit_rmsd(_selected(spark, data_dir, pred), _solute_frames(spark, data_dir))
 
 
 def distance(spark: SparkSession, data_dir: str, i: int = 1, j: int = 10) -> DataFrame:
@@ -222,7 +223,9 @@ def auto_image(spark: SparkSession, data_dir: str, mode: str = "fold") -> DataFr
 
 def imaged_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return imaging.imaged_extent(_labelled(spark, data_dir), imaging.run_boxes(t.runs, t.systems))
+    # Water matters only where it belongs to the molecule that is centred.
+    needed = ~select.water_predicate() | (F.col("mol_id") == 1)
+    return imaging.imaged_extent(_labelled(spark, data_dir, needed), imaging.run_boxes(t.runs, t.systems))
 
 
 def donor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,19 +240,12 @@ def all_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     return hbonds.all_donors(Tables(spark, data_dir).atoms)
 
 
-def _polar_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    pred = ~select.water_predicate() & select.polar_predicate()
-    return _labelled_system(spark, data_dir, pred)
-
-
-def _labelled_system(spark: SparkSession, data_dir: str, atom_filter=None) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return T.attach_topology(t.coords, t.runs, t.atoms, atom_filter=atom_filter, keep_system=True)
-
-
 def locate_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return hbonds.locate_donors(_labelled_system(spark, data_dir), hbonds.all_donors(t.atoms))
+    # Repeated deliveries collapse in the aggregate that pairs the positions,
+    # so only rows of hydrogens and donors are ever shuffled.
+    rows = T.join_dimension(t.coords.select(*T.KEY, *T.XYZ), T.run_systems(t.runs), "run_id")
+    return hbonds.locate_donors(rows, hbonds.all_donors(t.atoms))
 
 
 def pairs_within(
@@ -259,10 +255,16 @@ def pairs_within(
     return hbonds.pairs_within(_labelled(spark, data_dir, pred), mask_a, mask_b, lo, hi)
 
 
-def hydrogen_bonds(spark: SparkSession, data_dir: str) -> DataFrame:
+def hydrogen_bonds(
+    spark: SparkSession, data_dir: str, min_dist: float = hbonds.HBOND_MIN_DIST,
+    max_dist: float = hbonds.HBOND_MAX_DIST, min_angle: float = hbonds.HBOND_MIN_ANGLE,
+) -> DataFrame:
+    """Hydrogen bonds of every frame under the given limits (Ångström, degrees)."""
     t = Tables(spark, data_dir)
     rows = _selected(spark, data_dir, ~select.water_predicate() & select.polar_predicate())
-    return hbonds.hydrogen_bonds(rows, hbonds.all_donors(t.atoms), T.topology_atoms(t.atoms))
+    return hbonds.hydrogen_bonds(
+        rows, hbonds.all_donors(t.atoms), T.topology_atoms(t.atoms), min_dist, max_dist, min_angle
+    )
 
 
 def hbond_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,18 +282,18 @@ def read_atom_records(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def write_pdb(spark: SparkSession, data_dir: str, out_dir: str | None = None, mask: str | None = None) -> DataFrame:
     pred = select.mask_predicate(mask) if mask else None
-    lines = text.pdb_lines(_labelled(spark, data_dir, pred))
+    lines = stored(text.pdb_lines(_labelled(spark, data_dir, pred)), "pdb-lines")
     text.write_pdb(lines, out_dir or fresh_dir(spark, "write_pdb"))
     return lines
 
 
 def write_hbonds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return text.write_hbonds(hydrogen_bonds(spark, data_dir), out_dir or fresh_dir(spark, "write_hbonds"))
+    return text.write_hbonds(stored(hydrogen_bonds(spark, data_dir), "bonds"), out_dir or fresh_dir(spark, "write_hbonds"))
 
 
 def write_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The RMSD series of every run, one line per frame."""
-    lines = text.series_lines(rmsd_atoms(spark, data_dir), "rmsd")
+    lines = text.series_lines(stored(rmsd_atoms(spark, data_dir), "rmsd"), "rmsd")
     text.write_series(lines, out_dir or fresh_dir(spark, "write_series"))
     return lines
 

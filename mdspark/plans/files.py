@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdspark.operators import geometry, hbonds, imaging, rmsd, select, structure
-from mdspark.session import fresh_dir
+from mdspark.session import fresh_dir, stored
 from mdspark.sinks import text
 from mdspark.sources import topology as topo
 from mdspark.sources import trajectory as traj
@@ -111,33 +111,21 @@ def load_labelled(topology_files: DataFrame, trajectory_files: DataFrame) -> Dat
     """The labelled trajectory of every valid topology and its fitting files.
 
     A file is used when its topology is valid, its header parses, it holds
-    every announced record, and its atom count equals the topology's; copies
-    under one file name count once.  Files are filtered *before* decoding,
-    so rejected bodies are never expanded.  The result is clustered by
+    every announced record, and its atom count equals the topology's.  Of
+    copies that bring the same frame, the file with the smallest id counts.
+    Each body is read and decoded once, in the task that scans it; only
+    coordinate rows are joined and shuffled.  The result is clustered by
     ``(topology_file_id, run_name, frame)`` for the per-frame analyses.
     """
     parsed = topo.valid_files(topology_files)
-    atoms = topo.topology_atoms(parsed).withColumnRenamed("file_id", "topology_file_id")
-    frames = traj.trajectory_file_frames(trajectory_files)
-    counts = parsed.select(F.col("file_id").alias("topology_file_id"), F.col("n_atoms").alias("topology_atoms"))
-    names = trajectory_files.select("file_id", "file_name")
-    fitting = (
-        frames.join(counts, "topology_file_id")
-        .filter(F.col("complete") & (F.col("n_atoms") == F.col("topology_atoms")) & F.col("first_frame").isNotNull())
-        .join(names, "file_id")
-        .groupBy("topology_file_id", "file_name")
-        .agg(F.min("file_id").alias("file_id"), F.first("run_name").alias("run_name"))
-    )
-    chosen = trajectory_files.drop("topology_file_id").join(
-        fitting.select("file_id", "topology_file_id", "run_name"), "file_id"
-    )
-    rows = traj.ingest_trajectory_files(chosen.drop("topology_file_id", "run_name")).join(
-        chosen.select("file_id", "topology_file_id", "run_name"), "file_id"
-    )
-    labelled = rows.join(atoms, ["topology_file_id", "atom_id"])
+    counts = parsed.select("file_id", F.col("n_atoms").alias("file_atoms"))
+    atoms = topo.topology_atoms(parsed).join(counts, "file_id").withColumnRenamed("file_id", "topology_file_id")
+    labelled = traj.run_coordinates(trajectory_files).join(atoms, ["topology_file_id", "file_atoms", "atom_id"])
+    labels = ["atom_name", "res_name", "res_id", "mol_id"]
     return (
         labelled.repartition(*RUN, "frame")
-        .dropDuplicates([*RUN, "frame", "atom_id"])
+        .groupBy(*RUN, "frame", "atom_id", *labels)
+        .agg(*[F.min_by(c, "file_id").alias(c) for c in ("x", "y", "z")])
         .select(*LOADED)
     )
 
@@ -179,6 +167,11 @@ def _run_boxes(loaded_runs: DataFrame, box: DataFrame) -> DataFrame:
     return runs.join(box, "topology_file_id").select("run_id", "box_x", "box_y", "box_z")
 
 
+def _every_frame(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """A row for each frame of ``rows``, null where ``values`` has none."""
+    return rows.select("run_id", "frame").distinct().join(values, ["run_id", "frame"], "left")
+
+
 def files_mask(spark: SparkSession, data_dir: str, mask: str = "@CA") -> DataFrame:
     pred = select.mask_predicate(mask)
     rows = load_trajectory(spark, data_dir).filter(~select.water_predicate() & pred)
@@ -187,7 +180,7 @@ def files_mask(spark: SparkSession, data_dir: str, mask: str = "@CA") -> DataFra
 
 def files_average_structure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     rows = _loaded_runs(spark, data_dir).filter(~select.water_predicate())
-    avg = _from_runs(structure.average_structure(rows.repartition("run_id", "atom_id")), "atom_id", "x", "y", "z")
+    avg = stored(_from_runs(structure.average_structure(rows), "atom_id", "x", "y", "z"), "average-structure")
     text.write_table(text.table_lines(avg, ["x", "y", "z"], RUN), _out(spark, "files_average_structure", out_dir), RUN)
     return avg
 
@@ -199,7 +192,7 @@ def files_distance(
     rows = _loaded_runs(spark, data_dir).filter(~select.water_predicate())
     if start is not None or end is not None or step != 1:
         rows = rows.filter(select.frames_predicate(start or 1, end if end is not None else 2**31 - 1, step))
-    out = _from_runs(geometry.distance(rows, i, j), "frame", "distance")
+    out = stored(_from_runs(_every_frame(rows, geometry.distance(rows, i, j)), "frame", "distance"), "distance")
     text.write_series(text.series_lines(out, "distance", RUN), _out(spark, "files_distance", out_dir), RUN)
     return out
 
@@ -208,43 +201,47 @@ def files_angle(
     spark: SparkSession, data_dir: str, a: int = 1, b: int = 5, c: int = 8, unit: str = "degrees",
     out_dir: str | None = None,
 ) -> DataFrame:
-    out = _from_runs(geometry.angle(_loaded_runs(spark, data_dir), a, b, c, unit), "frame", "angle")
+    rows = _loaded_runs(spark, data_dir)
+    out = stored(_from_runs(_every_frame(rows, geometry.angle(rows, a, b, c, unit)), "frame", "angle"), "angle")
     text.write_series(text.series_lines(out, "angle", RUN), _out(spark, "files_angle", out_dir), RUN)
     return out
 
 
 def files_rmsd_atoms(spark: SparkSession, data_dir: str, atom_name: str = "CA", out_dir: str | None = None) -> DataFrame:
-    rows = _loaded_runs(spark, data_dir).filter(~select.water_predicate() & (select.atom_name() == atom_name.strip()))
-    out = _from_runs(rmsd.best_fit_rmsd(rows), "frame", "rmsd")
+    solute = _loaded_runs(spark, data_dir).filter(~select.water_predicate())
+    rows = solute.filter(select.atom_name() == atom_name.strip())
+    out = stored(_from_runs(rmsd.best_fit_rmsd(rows, solute), "frame", "rmsd"), "rmsd")
     text.write_series(text.series_lines(out, "rmsd", RUN), _out(spark, "files_rmsd_atoms", out_dir), RUN)
     return out
 
 
 def files_rmsd_residues(spark: SparkSession, data_dir: str, n: int | None = None, out_dir: str | None = None) -> DataFrame:
-    rows = _loaded_runs(spark, data_dir).filter(~select.water_predicate())
-    if n is not None:
-        rows = rows.filter(F.col("res_id") <= n)
-    out = _from_runs(rmsd.best_fit_rmsd(rows), "frame", "rmsd")
+    solute = _loaded_runs(spark, data_dir).filter(~select.water_predicate())
+    rows = solute if n is None else solute.filter(F.col("res_id") <= n)
+    out = stored(_from_runs(rmsd.best_fit_rmsd(rows, solute), "frame", "rmsd"), "rmsd")
     text.write_series(text.series_lines(out, "rmsd", RUN), _out(spark, "files_rmsd_residues", out_dir), RUN)
     return out
 
 
 def files_dihedrals(spark: SparkSession, data_dir: str, max_res: int | None = None, out_dir: str | None = None) -> DataFrame:
     rows = _loaded_runs(spark, data_dir).filter(select.backbone_predicate(max_res))
-    tors = geometry.backbone_dihedrals(rows.repartition("run_id", "frame"))
+    tors = stored(geometry.backbone_dihedrals(rows.repartition("run_id", "frame")), "dihedrals")
     report = _from_runs(geometry.dihedral_report(tors), "frame", "line")
     text.write_series(text.series_lines(report, "line", RUN), _out(spark, "files_dihedrals", out_dir), RUN)
     return _from_runs(tors, "frame", "res_id", "phi", "psi", "omega")
 
 
-def files_hydrogen_bonds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def files_hydrogen_bonds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_dist: float = hbonds.HBOND_MIN_DIST,
+    max_dist: float = hbonds.HBOND_MAX_DIST, min_angle: float = hbonds.HBOND_MIN_ANGLE,
+) -> DataFrame:
     loaded = _loaded_runs(spark, data_dir)
     solute = loaded.filter(~select.water_predicate())
     t = uploads(spark, data_dir)
     atoms = topo.ingest_topology(t.topology_files).withColumnRenamed("file_id", "system_id")
     rows = solute.filter(select.polar_predicate()).withColumn("system_id", F.col("topology_file_id"))
-    bonds = hbonds.hydrogen_bonds(rows.repartition("run_id", "frame"), hbonds.all_donors(atoms), atoms)
-    out = _from_runs(bonds, "frame", "acceptor_id", "donor_id", "h_id", "label", "distance", "angle")
+    bonds = hbonds.hydrogen_bonds(rows, hbonds.all_donors(atoms), atoms, min_dist, max_dist, min_angle)
+    out = stored(_from_runs(bonds, "frame", "acceptor_id", "donor_id", "h_id", "label", "distance", "angle"), "bonds")
     text.write_hbonds(out, _out(spark, "files_hydrogen_bonds", out_dir), [*RUN, "frame"])
     return out
 
@@ -254,7 +251,7 @@ def files_auto_image_pdb(spark: SparkSession, data_dir: str, out_dir: str | None
     boxes = _run_boxes(loaded, _boxes(spark, data_dir))
     imaged = imaging.auto_image_labelled(loaded, boxes, "fold")
     lines = text.pdb_lines(imaged, ["run_id", "frame"])
-    out = _from_runs(lines, "frame", "line_no", "line")
+    out = stored(_from_runs(lines, "frame", "line_no", "line"), "pdb-lines")
     text.write_pdb(out, _out(spark, "files_auto_image_pdb", out_dir), [*RUN, "frame"])
     return out
 
@@ -262,9 +259,9 @@ def files_auto_image_pdb(spark: SparkSession, data_dir: str, out_dir: str | None
 def files_imaged_extent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     loaded = _loaded_runs(spark, data_dir)
     boxes = _run_boxes(loaded, _boxes(spark, data_dir))
-    ext = _from_runs(
-        imaging.imaged_extent(loaded, boxes), "atom_id", "max_x", "max_y", "max_z", "min_x", "min_y", "min_z"
-    )
+    # Water matters only where it belongs to the molecule that is centred.
+    needed = loaded.filter(~select.water_predicate() | (F.col("mol_id") == 1))
     cols = ["max_x", "max_y", "max_z", "min_x", "min_y", "min_z"]
+    ext = stored(_from_runs(imaging.imaged_extent(needed, boxes), "atom_id", *cols), "extent")
     text.write_table(text.table_lines(ext, cols, RUN), _out(spark, "files_imaged_extent", out_dir), RUN)
     return ext

@@ -63,3 +63,14 @@ def checkpointed(df):
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write a result to a new folder and return it as read back.
+
+    For jobs that both write a report and return its rows: the plan runs
+    once, and the report and the caller read the stored rows.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

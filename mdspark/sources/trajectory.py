@@ -71,8 +71,13 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _decode(batches: Iterator[pa.RecordBatch], time_byte_order: str = "little") -> Iterator[pa.RecordBatch]:
-    names = ["file_id", "frame", "atom_id", "x", "y", "z", "time_ps"]
+    """Coordinate rows of every readable file; its further columns go to each of its rows.
+
+    A column ``file_atoms`` among them is filled with the file's atom count.
+    """
     for batch in batches:
+        carried = [c for c in batch.schema.names if c not in ("file_id", "first_frame", "body")]
+        names = ["file_id", "frame", "atom_id", "x", "y", "z", "time_ps", *carried]
         ids = batch.column("file_id").to_pylist()
         firsts = batch.column("first_frame").to_pylist()
         bodies = batch.column("body")
@@ -103,6 +108,10 @@ def _decode(batches: Iterator[pa.RecordBatch], time_byte_order: str = "little")
                         pa.array(flat[:, 1]),
                         pa.array(flat[:, 2]),
                         pa.array(np.repeat(time[k0:k0 + nf], n_atoms)),
+                        *[
+                            pa.repeat(pa.scalar(n_atoms, pa.int32()) if c == "file_atoms" else batch.column(c)[i], nf * n_atoms)
+                            for c in carried
+                        ],
                     ],
                     names=names,
                 )
@@ -145,6 +154,19 @@ def ingest_trajectory_files(files: DataFrame, time_byte_order: str = "little") -
     return src.mapInArrow(lambda batches: _decode(batches, time_byte_order), COORD_SCHEMA)
 
 
+def run_coordinates(files: DataFrame) -> DataFrame:
+    """Coordinate rows with the topology, run name and atom count of their file.
+
+    Each body is read once and stays in the task that reads it.
+    """
+    src = files.select(
+        "file_id", first_frame(F.col("file_name")).alias("first_frame"), "body",
+        "topology_file_id", run_name(F.col("file_name")).alias("run_name"), F.lit(0).alias("file_atoms"),
+    )
+    schema = f"{COORD_SCHEMA}, topology_file_id long, run_name string, file_atoms int"
+    return src.mapInArrow(_decode, schema)
+
+
 def check_atom_counts(frames: DataFrame, topology: DataFrame) -> DataFrame:
     """Files whose atom dimension differs from their topology's atom count.
 
@@ -167,10 +189,11 @@ class AtomCountMismatch(ValueError):
 
 def assert_atom_counts(mismatches: DataFrame) -> None:
     """Strict mode: fail the load when any file mismatches its topology."""
-    bad = mismatches.limit(20).collect()
-    if bad:
-        ids = ", ".join(str(r["file_id"]) for r in bad)
-        raise AtomCountMismatch(f"trajectory files with the wrong atom count: {ids}")
+    total = mismatches.count()
+    if total:
+        ids = ", ".join(str(r["file_id"]) for r in mismatches.orderBy("file_id").limit(20).collect())
+        more = f" and {total - 20} more" if total > 20 else ""
+        raise AtomCountMismatch(f"trajectory files with the wrong atom count: {ids}{more}")
 
 
 def concat_trajectories(files: DataFrame) -> DataFrame:

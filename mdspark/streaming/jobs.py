@@ -193,7 +193,8 @@ def stream_rmsd_atoms(spark: SparkSession, data_dir: str, atom_name: str = "CA",
             prev = store.read_changes(spark, refs_path, "run_id bigint, ref_frame int", before=bid)
             prev = store.latest_rows(prev, ["run_id"]).withColumnRenamed("ref_frame", "prev_ref")
             batch_min = batch.groupBy("run_id").agg(F.min("frame").alias("batch_min"))
-            touched = chosen.select("run_id", "frame").distinct()
+            # Frames without a selected atom are reported too, with a null.
+            touched = batch.select("run_id", "frame").distinct()
             refs = batch_min.join(prev, "run_id", "left").select(
                 "run_id",
                 F.least(F.coalesce("prev_ref", "batch_min"), F.col("batch_min")).alias("ref_frame"),
@@ -222,8 +223,7 @@ def stream_rmsd_atoms(spark: SparkSession, data_dir: str, atom_name: str = "CA",
                 "run_id", F.col("ref_frame").alias("frame")
             )
             needed = store.read_frames(spark, rows_path, targets.union(ref_frames), chosen.schema)
-            result = rmsd.best_fit_rmsd(needed, current).join(targets, ["run_id", "frame"])
-            store.append_batch(result, out_path, bid)
+            store.append_batch(rmsd.best_fit_rmsd(needed, targets, current), out_path, bid)
         finally:
             batch.unpersist()
 

@@ -42,11 +42,11 @@ def append_frames(df: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch of per-frame rows, one folder per frame block.
 
     A batch brings the frames of running simulations, so it touches few
-    blocks and writes one file per block.  ``read_frames`` then reads back
-    only the blocks it needs.
+    blocks.  Each run's block is written by one task, never all runs' frames
+    of a block.  ``read_frames`` then reads back only the blocks it needs.
     """
     blocked = df.withColumn("frame_block", frame_block(F.col("frame")))
-    blocked.repartition("frame_block").write.mode("overwrite").partitionBy("frame_block").parquet(
+    blocked.repartition("run_id", "frame_block").write.mode("overwrite").partitionBy("frame_block").parquet(
         f"{path}/batch_id={int(batch_id)}"
     )
 

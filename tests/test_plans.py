@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import pytest
 
+from mdspark.operators import quality
 from mdspark.plans import analysis
+from mdspark.plans.tables import Tables
 
 
 def _children(node):
@@ -48,6 +50,15 @@ def _sort_aggregates_over_coords(df):
     ]
 
 
+def _job(spark, data_dir, name):
+    """The lazy plan of a job; frame_quality returns what it stored, so its
+    plan is that of the operator behind it."""
+    if name == "frame_quality":
+        t = Tables(spark, data_dir)
+        return quality.frame_quality(t.coords, t.runs, t.systems)
+    return getattr(analysis, name)(spark, data_dir)
+
+
 HASH_ONLY = [
     "attach_topology", "mask_atoms", "strip_water", "select_polar", "centroid", "center",
     "distance", "angle", "dihedral", "average_structure", "coordinate_extent", "frame_quality",
@@ -58,14 +69,14 @@ HASH_ONLY = [
 
 @pytest.mark.parametrize("name", HASH_ONLY)
 def test_trajectory_aggregates_are_hash_aggregates(spark, small, name):
-    df = getattr(analysis, name)(spark, small)
+    df = _job(spark, small, name)
     assert _coords_scans(df), "the job should read coords"
     assert not _sort_aggregates_over_coords(df)
 
 
 @pytest.mark.parametrize("name", ["attach_topology", "hydrogen_bonds", "average_structure", "auto_image", "frame_quality"])
 def test_coords_scanned_once(spark, small, name):
-    assert len(_coords_scans(getattr(analysis, name)(spark, small))) == 1
+    assert len(_coords_scans(_job(spark, small, name))) == 1
 
 
 def test_scan_reads_only_used_columns(spark, small):

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from mdspark.operators.rmsd import best_fit_rmsd
+from mdspark.operators.trajectory import join_dimension
 
 from helpers import coords, frame_of
 
@@ -100,3 +101,36 @@ def test_repeated_and_shuffled_rows_change_nothing(spark):
     a = {r["frame"]: r["rmsd"] for r in best_fit_rmsd(coords(spark, rows)).collect()}
     b = {r["frame"]: r["rmsd"] for r in best_fit_rmsd(coords(spark, doubled).repartition(5)).collect()}
     assert a[2] == pytest.approx(b[2], abs=1e-12)
+
+
+def test_far_from_the_origin_stays_exact(spark):
+    rng = np.random.default_rng(11)
+    ref = rng.normal(scale=6, size=(50, 3))
+    frames = [ref] + [ref @ rotation(rng).T + shift for shift in (300.0, 3_000.0, -30_000.0)]
+    got = _series(spark, frames)
+    for f in (2, 3, 4):
+        assert got[f] == pytest.approx(0.0, abs=1e-5)
+
+
+def test_frames_without_selected_atoms_get_a_null_row(spark):
+    points = [(0, 0, 0), (1, 0, 0), (0, 1, 0)]
+    rows = coords(spark, frame_of(points, frame=2) + frame_of(points, frame=3))
+    frames = spark.createDataFrame([(1, 2), (1, 3), (1, 4), (2, 1)], "run_id bigint, frame int")
+    got = {(r["run_id"], r["frame"]): r["rmsd"] for r in best_fit_rmsd(rows, frames).collect()}
+    assert got == {(1, 2): 0.0, (1, 3): pytest.approx(0.0, abs=1e-6), (1, 4): None, (2, 1): None}
+
+
+def test_reference_without_selected_atoms_gives_nulls(spark):
+    rows = coords(spark, frame_of([(0, 0, 0), (1, 0, 0)], frame=2))
+    frames = spark.createDataFrame([(1, 1), (1, 2)], "run_id bigint, frame int")
+    assert {r["frame"]: r["rmsd"] for r in best_fit_rmsd(rows, frames).collect()} == {1: None, 2: None}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_dimension_join_is_the_same_with_and_without_broadcast(spark, how):
+    fact = coords(spark, [(r, f, 1, f, 0, 0) for r in (1, 2, 3) for f in range(40)])
+    dim = spark.createDataFrame([(1, "a"), (2, "b")], "run_id bigint, label string")
+    small, salted = (
+        sorted(map(repr, join_dimension(fact, dim, "run_id", how, max_rows=n).collect())) for n in (10, 0)
+    )
+    assert small == salted and len(small) == (120 if how == "left" else 80)

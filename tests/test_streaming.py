@@ -52,7 +52,7 @@ def _rows(df):
 def test_average_structure_over_many_batches(spark, medium):
     src = _landing(medium, 4)
     got = jobs.stream_average_structure(spark, src, max_files_per_trigger=1)
-    want = structure.average_structure(T.dedup(spark.read.parquet(f"{medium}/coords.parquet"), T.BY_ATOM))
+    want = structure.average_structure(T.dedup(spark.read.parquet(f"{medium}/coords.parquet"), None))
     g = {(r[0], r[1]): r for r in got.collect()}
     w = {(r[0], r[1]): r for r in want.collect()}
     assert g.keys() == w.keys()

@@ -126,6 +126,20 @@ def water_diffusion(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return series
 
 
+def radial_distribution(
+    spark: SparkSession, data_dir: str, a: tuple[str, str] = ("WAT", "O"), b: tuple[str, str] = ("WAT", "O"), bins: int = 50
+) -> DataFrame:
+    """How atoms ``b`` are layered around atoms ``a``, each given by residue and atom name."""
+    t = Tables(spark, data_dir)
+
+    def chosen(names: tuple[str, str]) -> Column:
+        return (F.trim("res_name") == names[0].strip()) & (select.atom_name() == names[1].strip())
+
+    rows = _rows(spark, data_dir, _complete_frames(spark, data_dir), atom_filter=chosen(a) | chosen(b))
+    marked = rows.select("run_id", "frame", "atom_id", *T.XYZ, chosen(a).alias("in_a"), chosen(b).alias("in_b"))
+    return motion.radial_distribution(marked, imaging.run_boxes(t.runs, t.systems), bins)
+
+
 def run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per run that tells whether it is complete and stable.
 

@@ -107,6 +107,21 @@ def concat_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     return traj.concat_trajectories(uploads(spark, data_dir).trajectory_files)
 
 
+def stitch_trajectory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Join each run's files in name order, for names without a usable frame number.
+
+    Writes the trajectory (``coords``) and the files that can't be read
+    (``quarantine``).
+    """
+    files = uploads(spark, data_dir).trajectory_files
+    out_dir = _out(spark, "stitch_trajectory", out_dir)
+    positions = stored(traj.file_positions(files), "file-positions")
+    traj.stitch_trajectory(files, positions).write.mode("overwrite").parquet(f"{out_dir}/coords")
+    unreadable = traj.unreadable_files(files).filter(F.col("reason") != traj.NO_NUMBER)
+    unreadable.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/coords")
+
+
 def load_labelled(topology_files: DataFrame, trajectory_files: DataFrame) -> DataFrame:
     """The labelled trajectory of every valid topology and its fitting files.
 

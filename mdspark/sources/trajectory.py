@@ -20,10 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 import mdspark
+from mdspark.operators.trajectory import join_dimension
 from mdspark.sources import netcdf
 
 # Executors need the decoder but not necessarily an installed copy of this
@@ -31,6 +32,7 @@ from mdspark.sources import netcdf
 cloudpickle.register_pickle_by_value(mdspark)
 
 ROWS_PER_BATCH = 1 << 20
+NO_NUMBER = "file name carries no frame number"
 
 COORD_SCHEMA = "file_id long, frame int, atom_id int, x double, y double, z double, time_ps double"
 SUMMARY_SCHEMA = "file_id long, n_frames int, n_atoms int, complete boolean"
@@ -137,7 +139,7 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("n_frames").isNull(), F.lit("header does not parse"))
         .when(~F.col("complete"), F.lit("cut off before its last record"))
-        .when(F.col("first_frame").isNull(), F.lit("file name carries no frame number"))
+        .when(F.col("first_frame").isNull(), F.lit(NO_NUMBER))
     )
     bad = frames.select("file_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
     return files.select("file_id", "file_name").join(bad, "file_id")
@@ -201,3 +203,55 @@ def concat_trajectories(files: DataFrame) -> DataFrame:
     names = files.select("file_id", run_name(F.col("file_name")).alias("run_name"))
     rows = ingest_trajectory_files(files)
     return rows.join(names, "file_id").select("run_name", "file_id", "frame", "atom_id", "x", "y", "z")
+
+
+FRAMES_IF_UNKNOWN = 10
+
+
+def natural_order(path: Column) -> Column:
+    """A sort key that compares groups of digits as whole numbers.
+
+    Each group loses its leading zeros and gains its length in front, so a
+    longer number sorts after a shorter one.
+    """
+    def token(t: Column) -> Column:
+        digits = F.regexp_replace(t, "^0+(?=[0-9])", "")
+        return F.when(t.rlike("^[0-9]"), F.concat(F.lit("0"), F.lpad(F.length(digits).cast("string"), 6, "0"), digits)).otherwise(t)
+
+    return F.transform(F.regexp_extract_all(path, F.lit("([0-9]+|[^0-9]+)"), 1), token)
+
+
+def file_positions(files: DataFrame) -> DataFrame:
+    """``(file_id, directory, run_name, start)``: frames before each file of its run.
+
+    Files of one directory and run name follow each other in natural order of
+    their names; of copies under one name the smallest readable id counts.  A
+    file that can't be read keeps the place its header announces, or that of
+    ten frames, the usual file length.  One row per file: no bodies are sorted.
+    """
+    summary = files.select("file_id", "body").mapInArrow(_summaries, SUMMARY_SCHEMA)
+    path = F.col("file_name")
+    named = files.select("file_id", "file_name").join(summary, "file_id").withColumn("readable", F.coalesce("complete", F.lit(False)))
+    one = named.groupBy("file_name").agg(
+        F.min_by(F.struct("file_id", "n_frames"), F.struct(~F.col("readable"), F.col("file_id"))).alias("f")
+    )
+    one = one.select(
+        "f.file_id", "file_name",
+        F.coalesce("f.n_frames", F.lit(FRAMES_IF_UNKNOWN)).cast("long").alias("length"),
+        F.regexp_extract(path, "^(.*)/", 1).alias("directory"), run_name(path).alias("run_name"),
+    )
+    order = Window.partitionBy("directory", "run_name").orderBy(natural_order(path), path)
+    return one.select("file_id", "directory", "run_name", (F.sum("length").over(order) - F.col("length")).alias("start"))
+
+
+def stitch_trajectory(files: DataFrame, positions: DataFrame) -> DataFrame:
+    """Every run's files as one trajectory, frames numbered from 1 by position.
+
+    ``positions`` is ``file_positions``.  Only coordinate rows meet it, so
+    bodies stay in the tasks that read them.
+    """
+    src = files.select("file_id", F.lit(1).alias("first_frame"), "body")
+    return join_dimension(src.mapInArrow(_decode, COORD_SCHEMA), positions, "file_id").select(
+        "directory", "run_name", (F.col("frame") + F.col("start")).cast("int").alias("frame"),
+        "atom_id", "file_id", "x", "y", "z",
+    )

@@ -136,3 +136,26 @@ def test_report_has_every_run_and_agrees_with_its_parts(spark, medium, tmp_path)
     assert {r["run_id"]: pytest.approx(r["r"]) for r in radius} == {r: v["mean_gyration"] for r, v in got.items() if v["mean_gyration"]}
     held = spark.read.parquet(f"{tmp_path}/quarantine").select("run_id", "frame").distinct().count()
     assert held == quality.filter("status <> 'complete'").count()
+
+
+def test_pair_density_matches_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(motion, "PAIRS_AT_ONCE", 20)
+    rng = np.random.default_rng(8)
+    edge = np.array([10.0, 12.0, 15.0])
+    frames = rng.uniform(-20, 20, size=(3, 12, 3))
+    in_a, in_b = np.arange(12) < 8, np.arange(12) >= 5
+    rows = coords(spark, as_rows(frames)).withColumn("in_a", F.col("atom_id") <= 8).withColumn("in_b", F.col("atom_id") > 5)
+    boxes = spark.createDataFrame([(1, *map(float, edge))], "run_id bigint, box_x double, box_y double, box_z double")
+    want, total = np.zeros(5, int), 0
+    for p in frames:
+        for i, j in itertools.product(np.flatnonzero(in_a), np.flatnonzero(in_b)):
+            if i != j:
+                total += 1
+                d = min(np.linalg.norm(p[i] - p[j] + edge * k) for k in itertools.product(range(-5, 6), repeat=3))
+                if d < 5:
+                    want[int(d)] += 1
+    got = motion.radial_distribution(rows, boxes, 5).orderBy("bin").toPandas()
+    assert got["n_pairs"].tolist() == want.tolist()
+    assert got["r_hi"].tolist() == [1, 2, 3, 4, 5]
+    shell = 4 * math.pi / 3 * np.diff(np.arange(6.0) ** 3)
+    assert np.allclose(got["g"], want * edge.prod() / (total * shell))

@@ -137,3 +137,24 @@ def test_bond_limits_change_the_bonds(spark, made):
     assert narrow.join(wide, key, "left_anti").count() == 0
     assert wide.count() > narrow.count()
     assert wide.filter("distance > 6 or distance < 0.5 or angle < 60").count() == 0
+
+
+def test_files_are_stitched_in_natural_order(spark, tmp_path):
+    """Made-up files: a gap by an unreadable one, a cut one, copies, and names without numbers."""
+    def body(n, mark):
+        return netcdf.write_trajectory(np.full((n, 1, 3), float(mark)))
+
+    rows = [
+        (1, "d/r_md.100.nc", body(2, 1)), (2, "d/r_md.90.nc", b"broken"), (3, "d/r_md.9.nc", body(3, 3)[:-4]),
+        (4, "d/r_md.9.nc", body(3, 4)), (5, "d/r_md.9.nc", body(3, 5)), (6, "d/r_md.0095.nc", body(4, 6)[:-4]),
+        (7, "e/r_md.x.nc", body(1, 7)), (8, "plain.nc", body(1, 8)),
+    ]
+    table = spark.createDataFrame([(i, 1, n, bytearray(b)) for i, n, b in rows],
+                                  "file_id bigint, topology_file_id bigint, file_name string, body binary")
+    got = files.stitch_trajectory(spark, Uploads(None, table), str(tmp_path)).collect()
+    assert sorted((r["directory"], r["run_name"], r["frame"], r["file_id"], r["x"]) for r in got) == [
+        ("", "", 1, 8, 8.0),
+        *[("d", "r", f, 4, 4.0) for f in (1, 2, 3)], *[("d", "r", f, 1, 1.0) for f in (18, 19)],
+        ("e", "r", 1, 7, 7.0),
+    ]
+    assert {r["file_id"] for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()} == {2, 3, 6}

@@ -8,16 +8,15 @@ processed (``trigger(availableNow=True)``); started again with the same
 folder it resumes where it stopped.  The function returns the current view
 of the result table.
 
-Late data is never dropped, so there is no watermark: deduplication state
-is kept per key for the life of the stream.  On a cluster, use the RocksDB
-state store provider so that state lives on local disk, not on the heap.
-
-* Key-level state (dedup, per-key aggregates) uses Structured Streaming's
-  own stateful operators in update mode.
-* Per-frame recomputation (RMSD, hydrogen bonds) happens in
-  ``foreachBatch``: each batch stores its new rows, then recomputes only the
-  frames it touched, plus a whole run when that run's reference frame
-  changes.
+Late data is never dropped, so there is no watermark, and no operator keeps
+state that would grow with every atom delivered.  Each batch
+(``foreachBatch``) stores what it brings, by blocks of frames, and reads back
+only the frames it touches.
+
+* Tables whose values combine (merged coordinates, averages) store one partial
+  result per batch; the view combines them.
+* Per-frame results (quality, RMSD, hydrogen bonds) are computed again for the
+  frames a batch touches, and for a whole run when its reference frame changes.
 """
 
 from __future__ import annotations
@@ -58,36 +57,41 @@ def _dirs(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return (out_dir or fresh_dir(spark, name)).rstrip("/")
 
 
-# Key-level state ------------------------------------------------------------
+# Partial results per batch -----------------------------------------------------
+
+
+MERGED = ("run_id bigint, frame int, atom_id int, x double, y double, z double, "
+          "first_ingested_at timestamp, n_deliveries bigint")
 
 
 def merged_trajectory(spark: SparkSession, table_path: str) -> DataFrame:
-    changes = store.read_changes(
-        spark, table_path,
-        "run_id bigint, frame int, atom_id int, x double, y double, z double, "
-        "first_ingested_at timestamp, n_deliveries int",
+    """One row per (run, frame, atom) over all stored batches."""
+    return store.read_changes(spark, table_path, MERGED).groupBy(*KEY).agg(
+        *[F.max(a).alias(a) for a in T.XYZ],
+        F.min("first_ingested_at").alias("first_ingested_at"),
+        F.sum("n_deliveries").cast("int").alias("n_deliveries"),
     )
-    return store.latest_rows(changes, KEY)
 
 
 def ingest_coords_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert arriving coordinates into a trajectory table keyed by (run, frame, atom).
+    """Merge arriving coordinates into a trajectory table keyed by (run, frame, atom).
 
-    The streaming aggregate keeps one state row per key (first position,
-    earliest arrival, delivery count); update mode hands each batch the keys
-    it changed with their full current value, which the change log stores.
+    Each batch stores one row per key it brings: the position, the earliest
+    arrival and the number of deliveries.  Repeated deliveries carry equal
+    coordinates, so the rows of a key combine in any order.
     """
     base = _dirs(spark, "ingest_coords_stream", out_dir)
-    src = table_stream(spark, data_dir, "coords", max_files_per_trigger)
-    merged = src.groupBy(*KEY).agg(
-        F.first("x").alias("x"),
-        F.first("y").alias("y"),
-        F.first("z").alias("z"),
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.count(F.lit(1)).cast("int").alias("n_deliveries"),
-    )
-    store.run_to_end(merged, lambda df, bid: store.append_batch(df, f"{base}/table", bid), f"{base}/checkpoint", "update")
+
+    def process(batch: DataFrame, bid: int) -> None:
+        merged = batch.groupBy(*KEY).agg(
+            *[F.max(a).alias(a) for a in T.XYZ],
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.count(F.lit(1)).alias("n_deliveries"),
+        )
+        store.append_batch(merged, f"{base}/table", bid)
+
+    store.run_to_end(table_stream(spark, data_dir, "coords", max_files_per_trigger), process, f"{base}/checkpoint")
     return merged_trajectory(spark, f"{base}/table")
 
 
@@ -95,70 +99,63 @@ def stream_average_structure(spark: SparkSession, data_dir: str, out_dir: str |
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-atom mean over distinct frames, kept current as frames arrive.
 
-    Streaming dedup on (run, frame, atom) feeds a per-(run, atom) average, so
-    a re-delivered frame never counts twice.
+    A batch counts only atoms that no earlier batch brought for the frame, so
+    a re-delivered frame never counts twice, and stores their sums.
     """
     base = _dirs(spark, "stream_average_structure", out_dir)
-    src = table_stream(spark, data_dir, "coords", max_files_per_trigger)
-    avg = (
-        src.select(*KEY, "x", "y", "z")
-        .dropDuplicates(KEY)
-        .groupBy("run_id", "atom_id")
-        .agg(
-            F.avg("x").alias("x"), F.avg("y").alias("y"), F.avg("z").alias("z"),
-            F.count(F.lit(1)).cast("int").alias("n_frames"),
-        )
-    )
-    store.run_to_end(avg, lambda df, bid: store.append_batch(df, f"{base}/table", bid), f"{base}/checkpoint", "update")
-    changes = store.read_changes(
-        spark, f"{base}/table", "run_id bigint, atom_id int, x double, y double, z double, n_frames int"
-    )
-    return store.latest_rows(changes, ["run_id", "atom_id"])
+    rows_path, sums_path = f"{base}/rows", f"{base}/sums"
+
+    def process(batch: DataFrame, bid: int) -> None:
+        rows = batch.select(*KEY, *T.XYZ).dropDuplicates(KEY)
+        keys = rows.select(*KEY)
+        seen = store.read_frames(spark, rows_path, keys, keys.schema, before=bid)
+        new = rows.join(seen, KEY, "left_anti").persist()
+        try:
+            sums = new.groupBy("run_id", "atom_id").agg(
+                *[F.sum(a).alias(a) for a in T.XYZ], F.count(F.lit(1)).alias("n_frames")
+            )
+            store.append_batch(sums, sums_path, bid)
+            store.append_frames(new.select(*KEY), rows_path, bid)
+        finally:
+            new.unpersist()
+
+    store.run_to_end(table_stream(spark, data_dir, "coords", max_files_per_trigger), process, f"{base}/checkpoint")
+    sums = store.read_changes(spark, sums_path, "run_id bigint, atom_id int, x double, y double, z double, n_frames bigint")
+    n = F.sum("n_frames")
+    return sums.groupBy("run_id", "atom_id").agg(*[(F.sum(a) / n).alias(a) for a in T.XYZ], n.cast("int").alias("n_frames"))
+
+
+# Per-frame recomputation ----------------------------------------------------
 
 
 def stream_frame_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-frame completeness kept current while late atoms arrive.
 
-    Two stateful streams share the source: distinct atoms (and NaN atoms)
-    per frame after key dedup, and raw delivered rows per frame.  The status
-    is derived when the result is read, from their latest values.
+    Each batch counts the frames it touches again, over all their deliveries.
+    The status is derived when the result is read, from the latest counts.
     """
     base = _dirs(spark, "stream_frame_quality", out_dir)
-    nan = (F.isnan("x") | F.isnan("y") | F.isnan("z")).cast("int")
-    src = table_stream(spark, data_dir, "coords", max_files_per_trigger)
-    present = (
-        src.select(*KEY, nan.alias("is_nan"))
-        .dropDuplicates(KEY)
-        .groupBy("run_id", "frame")
-        .agg(F.count(F.lit(1)).cast("int").alias("n_present"), F.sum("is_nan").cast("int").alias("n_nan"))
-    )
-    store.run_to_end(present, lambda df, bid: store.append_batch(df, f"{base}/present", bid),
-                     f"{base}/checkpoint-present", "update")
-    src2 = table_stream(spark, data_dir, "coords", max_files_per_trigger)
-    rows = src2.groupBy("run_id", "frame").agg(F.count(F.lit(1)).alias("n_rows"))
-    store.run_to_end(rows, lambda df, bid: store.append_batch(df, f"{base}/rows", bid),
-                     f"{base}/checkpoint-rows", "update")
-    p = store.latest_rows(
-        store.read_changes(spark, f"{base}/present", "run_id bigint, frame int, n_present int, n_nan int"),
-        ["run_id", "frame"],
-    )
-    r = store.latest_rows(
-        store.read_changes(spark, f"{base}/rows", "run_id bigint, frame int, n_rows bigint"), ["run_id", "frame"]
-    )
-    t = Tables(spark, data_dir)
-    return quality.classify(p.join(r, ["run_id", "frame"]), quality.expected_atoms(t.runs, t.systems))
+    rows_path, counts_path = f"{base}/rows", f"{base}/counts"
 
+    def process(batch: DataFrame, bid: int) -> None:
+        rows = batch.select(*KEY, *T.XYZ)
+        store.append_frames(rows, rows_path, bid)
+        frames = store.read_frames(spark, rows_path, rows, rows.schema)
+        store.append_batch(quality.frame_counts(frames), counts_path, bid)
 
-# Per-frame recomputation ----------------------------------------------------
+    store.run_to_end(table_stream(spark, data_dir, "coords", max_files_per_trigger), process, f"{base}/checkpoint")
+    counts = store.read_changes(spark, counts_path, "run_id bigint, frame int, n_present int, n_nan int, n_rows bigint")
+    t = Tables(spark, data_dir)
+    return quality.classify(store.latest_rows(counts, ["run_id", "frame"]), quality.expected_atoms(t.runs, t.systems))
 
 
 def _labelled_stream(spark: SparkSession, data_dir: str, atom_filter, max_files_per_trigger: int | None) -> DataFrame:
-    """Streamed coordinates joined to the static topology, deduplicated per key."""
+    """Streamed coordinates joined to the static topology, repeated deliveries included."""
     t = Tables(spark, data_dir)
     labels = T.run_systems(t.runs).join(T.topology_atoms(t.atoms).filter(atom_filter), "system_id")
     src = table_stream(spark, data_dir, "coords", max_files_per_trigger)
-    return src.select(*KEY, "x", "y", "z").join(labels, ["run_id", "atom_id"]).dropDuplicates(KEY)
+    return src.select(*KEY, "x", "y", "z").join(labels, ["run_id", "atom_id"])
 
 
 def stream_rmsd_atoms(spark: SparkSession, data_dir: str, atom_name: str = "CA", out_dir: str | None = None,

@@ -51,7 +51,9 @@ def append_frames(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_frames(spark: SparkSession, path: str, keys: DataFrame, schema: StructType) -> DataFrame:
+def read_frames(
+    spark: SparkSession, path: str, keys: DataFrame, schema: StructType, before: int | None = None
+) -> DataFrame:
     """The rows stored by ``append_frames`` for the ``(run_id, frame)`` pairs of ``keys``.
 
     ``schema`` is that of the stored rows; stating it lets batches that
@@ -61,7 +63,8 @@ def read_frames(spark: SparkSession, path: str, keys: DataFrame, schema: StructT
     folders at run time (dynamic partition pruning) and reads only the
     blocks the keys fall in, not the whole history.  Pruning is planned
     only when the key side has a selective-looking predicate; the bound on
-    the block, true for every int frame, is that predicate.
+    the block, true for every int frame, is that predicate.  With ``before``
+    only rows of older batches are read.
     """
     wanted = (
         keys.select("run_id", "frame").distinct()
@@ -69,7 +72,11 @@ def read_frames(spark: SparkSession, path: str, keys: DataFrame, schema: StructT
         .filter(F.col("frame_block") > F.lit(-(2**31)))
     )
     stored = StructType([*schema.fields, StructField("batch_id", IntegerType()), StructField("frame_block", IntegerType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     rows = spark.read.schema(stored).parquet(path)
+    if before is not None:
+        rows = rows.filter(F.col("batch_id") < before)
     return rows.join(wanted, ["run_id", "frame", "frame_block"]).drop("frame_block", "batch_id")
 
 

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from mdspark.operators import structure
-from mdspark.plans import analysis
+from mdspark.plans import analysis, files
 from mdspark.operators import trajectory as T
 from mdspark.streaming import jobs, store
 
@@ -146,3 +146,12 @@ def test_rmsd_restarts_after_a_crash_inside_a_batch(spark, small, monkeypatch, w
     monkeypatch.setattr(store, "append_batch", append)
     got = jobs.stream_rmsd_atoms(spark, src, out_dir=out, max_files_per_trigger=1).toPandas()
     assert_same_rows(got, analysis.rmsd_atoms(spark, small).toPandas(), rel=1e-7, abs_tol=1e-9)
+
+
+def test_streamed_files_give_each_file_once_also_after_a_restart(spark, small, tmp_path):
+    cols = ["file_id", "frame", "atom_id", "x", "y", "z", "time_ps"]
+    want = files.ingest_trajectory_files(spark, small).select(*cols)
+    for _ in range(2):
+        got = jobs.stream_trajectory_files(spark, small, out_dir=str(tmp_path)).select(*cols)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0

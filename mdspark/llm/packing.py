@@ -67,15 +67,19 @@ def plan_bins(counts: dict[int, int], capacity: int) -> np.ndarray:
 
     for length in sorted((n for n in left if 3 * n <= capacity), reverse=True):
         for room in sorted(r for r in open_bins if r >= length):
-            while left[length] and room >= length and open_bins.get(room):
+            each = room // length
+            while left[length] and open_bins.get(room):
                 first_bin, number = open_bins[room].pop()
-                taken = min(number, left[length])
-                keep(room, first_bin + taken, number - taken)
-                # These bins now have the least room that may still fit, so fill them up.
-                fits = min(room // length, left[length] // taken)
-                for i in range(fits):
-                    place(length, taken, first_bin, capacity - room + i * length)
-                keep(room - fits * length, first_bin, taken)
+                # A bin that took one has the least room, so each is filled up before the next.
+                full = min(number, left[length] // each)
+                last = min(number - full, 1)
+                for bins, times in ((full, each), (last, left[length] - full * each)):
+                    if bins:
+                        for i in range(times):
+                            place(length, bins, first_bin, capacity - room + i * length)
+                        keep(room - times * length, first_bin, bins)
+                        first_bin += bins
+                keep(room, first_bin, number - full - last)
             if not open_bins.get(room):
                 open_bins.pop(room, None)
             if not left[length]:

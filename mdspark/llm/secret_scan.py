@@ -20,8 +20,15 @@ _HEX = re.compile("[0-9a-f]{16,}")
 ENTROPY = "entropy"
 WINDOW = 20
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Bits per character from which a window looks random, by the characters it uses.
-THRESHOLDS = {"hexadecimal": 3.0, "alphanumeric": 3.7, "letters": 4.2}
+# Bits per character that 99.8% of random windows reach, by the size of their alphabet.
+THRESHOLDS = {16: 2.74, 26: 3.08, 32: 3.20, 36: 3.28, 52: 3.44, 62: 3.54}
+# Letter pairs that are common in the words of European languages and in names
+# of code. Random strings hold few of them, whatever their entropy.
+_PAIRS = frozenset(
+    "th he in er an re nd on en at ou ed ha to or it is hi es ng st ar te se me nt ve of ea le ti as al ra ri ro ne li co de "
+    "io el la om ll ec ic ce us ur ss ta ma si ca un ch ei ie ge sc be au di ns ht we qu ai eu ue os do da ad no po pa lo pe "
+    "tr ia ac ci mo pr et na id so vi mi sh pl fi ct su ut il ir op em im ol am nc ke tu".split())
+_CHANCE = len(_PAIRS) / 26**2
 # Strings that look random but are no secrets: placeholders, UUIDs, dated paths.
 ALLOWED = (
     r"(?i)example|sample|dummy|placeholder|changeme|your[_-]",
@@ -32,21 +39,35 @@ ALLOWED = (
 _WEIGHT = [n * math.log2(n) if n else 0.0 for n in range(WINDOW + 1)]
 
 
-def _class_of(text: str) -> str | None:
-    if text.isalpha():
-        return "letters"
-    if not any(c.isalpha() for c in text) or not any(c.isdigit() for c in text):
+def _alphabet(text: str) -> int | None:
+    """Size of the smallest usual alphabet with the string's letters and digits."""
+    used = set(text)
+    cases = any("a" <= c <= "z" for c in used) + any("A" <= c <= "Z" for c in used)
+    digits = used & set("0123456789")
+    if not cases:
         return None
-    return "hexadecimal" if all(c in "0123456789abcdefABCDEF" for c in text) else "alphanumeric"
+    if digits and used <= set("0123456789abcdefABCDEF"):
+        return 16
+    if cases == 2:
+        return 62 if digits else 52
+    return 26 if not digits else 32 if digits <= set("234567") else 36
+
+
+def _has_words(text: str) -> bool:
+    """Whether common letter pairs are more frequent than chance explains."""
+    low = text.lower()
+    pairs = [a + b for a, b in zip(low, low[1:]) if a.isalpha() and b.isalpha()]
+    expected = len(pairs) * _CHANCE
+    return sum(p in _PAIRS for p in pairs) > expected + 3 * math.sqrt(expected * (1 - _CHANCE)) + 0.5
 
 
 def looks_random(text: str) -> bool:
-    """Whether some window of the string reaches its class's entropy.
+    """Whether the string has no words and some window reaches its alphabet's entropy.
 
     The window moves by one character at a time, so only two counts change.
     """
-    kind = _class_of(text)
-    if kind is None or len(text) < WINDOW:
+    kind = _alphabet(text)
+    if kind is None or len(text) < WINDOW or _has_words(text):
         return False
     # Entropy is log2(window) - sum(n log2 n) / window.
     most = (math.log2(WINDOW) - THRESHOLDS[kind]) * WINDOW + 1e-9

@@ -2,9 +2,9 @@
 
 Patterns find the protected entities: addresses, card and phone numbers. A
 word beside an entity is judged by how much of the entity's information it
-carries over the whole corpus: a name that stands by the same address in many
-contexts and hardly anywhere else reveals it, "the" does not. Everything here
-is a DataFrame expression.
+carries over the whole corpus: a name that stands by an address and hardly
+anywhere else reveals it, "the" does not. Everything here is a DataFrame
+expression.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mdspark.llm.columns import let
 from mdspark.llm.storage import stored
+from mdspark.operators.trajectory import join_dimension
 
 KINDS = ("email", "ip", "card", "phone")
 # A match may begin at the edge of a run of its characters or where the last
@@ -28,9 +29,11 @@ PATTERNS = {
 # Texts without these have no valid match of the kind.
 _HINTS = {"email": "@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"(?:[0-9][\x20-]?){14}", "phone": r"\+[0-9]"}
 TERM = "term"
-_NAME = r"\p{L}{3,}"
+_LETTER = r"[\p{L}\p{M}]"
+_NAME = rf"(?<!{_LETTER})\p{{L}}{_LETTER}*+"
 _CONTEXT_CHARS = 60
 _SPAN = "array<struct<start:int,end:int,value:string>>"
+_TAGGED = "array<struct<start:int,order:int,end:int,kind:string,value:string>>"
 
 
 def _digits(value: Column) -> Column:
@@ -84,48 +87,52 @@ def all_entities(text: Column) -> Column:
     return F.sort_array(F.concat(*(_tagged(entity_spans(text, k), k, i) for i, k in enumerate(KINDS))))
 
 
-def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float, contexts: int) -> DataFrame:
+def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float) -> DataFrame:
     """Words that reveal an entity, per document that holds the entity.
 
     ``found`` has ``doc_id``, ``text_key``, ``text`` and ``entities``;
     ``docs`` is the corpus that all counts cover. With N documents, of which
     n(e) hold entity e, the entity carries log(N / n(e)) of information; a
-    word next to it carries the pointwise mutual information of the two.
+    word next to it carries the pointwise mutual information of the two. One
+    more document with the word, as likely to hold the entity as any, is
+    imagined: so a single sighting proves little in a handful of documents,
+    and nearly all in a large corpus.
     Returns ``doc_id``, ``text_key`` and ``terms``, a pattern of the words
-    whose share of the information is at least ``disclosure`` and that stood
-    by the entity in at least ``contexts`` different surroundings.
+    whose share of the information is at least ``disclosure``.
     """
-    entity = found.select("doc_id", "text_key", "text", F.explode("entities").alias("span")).select(
-        "doc_id", "text_key", F.lower("span.value").alias("entity"),
-        F.substring("text", F.greatest(F.col("span.start") - _CONTEXT_CHARS, F.lit(0)) + 1,
-                    F.least(F.col("span.start"), F.lit(_CONTEXT_CHARS))).alias("before"),
-        F.substring("text", F.col("span.end") + 1, F.lit(_CONTEXT_CHARS)).alias("after"))
-    # A word that the context cuts does not count, so those at its edges go.
+    start, end = F.col("span.start"), F.col("span.end")
+    before = F.substring("text", F.greatest(start - _CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(_CONTEXT_CHARS)))
+    after = F.substring("text", end + 1, F.lit(_CONTEXT_CHARS))
+    # A word that the context cuts does not count; the text's own ends cut none.
+    before = F.when(start <= _CONTEXT_CHARS, F.concat(F.lit(" "), before)).otherwise(before)
+    after = F.when(F.length("text") <= end + _CONTEXT_CHARS, F.concat(after, F.lit(" "))).otherwise(after)
     names = F.array_distinct(F.concat(
-        F.regexp_extract_all(F.lower("before"), F.lit(rf"(?<=[^\p{{L}}]){_NAME}"), F.lit(0)),
-        F.regexp_extract_all(F.lower("after"), F.lit(rf"(?<!\p{{L}}){_NAME}(?=[^\p{{L}}])"), F.lit(0))))
-    entity = stored(entity.select(
-        "doc_id", "text_key", "entity", names.alias("names"), F.xxhash64("before", "after").alias("context")), "entities")
-
-    near = entity.select("doc_id", "text_key", "entity", "context", F.explode("names").alias("term"))
-    by_context = near.groupBy("entity", "term", "context").agg(F.approx_count_distinct("doc_id").alias("held"))
-    pairs = stored(
-        by_context.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("held").alias("together"))
-        .where(F.col("contexts") >= contexts).drop("contexts"), "pairs")
+        F.regexp_extract_all(F.lower(before), F.lit(rf"(?<=(?s:.)){_NAME}"), F.lit(0)),
+        F.regexp_extract_all(F.lower(after), F.lit(rf"{_NAME}(?=(?s:.))"), F.lit(0))))
+    entity = stored(
+        found.select("doc_id", "text_key", "text", F.explode("entities").alias("span")).select(
+            "doc_id", "text_key", F.lower("span.value").alias("entity"), names.alias("names")), "entities")
+
+    near = entity.select("doc_id", "entity", F.explode("names").alias("term"))
+    pairs = near.groupBy("entity", "term").agg(F.approx_count_distinct("doc_id").alias("together"))
     holders = entity.select("doc_id", "text_key", "entity").distinct()
     held = holders.groupBy("entity").agg(F.count("*").alias("entity_docs"))
     spoken = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_NAME), F.lit(0)))).alias("term"))
     spoken = spoken.groupBy("term").agg(F.count("*").alias("term_docs"))
     total = docs.agg(F.count("*").alias("total"))
-    share = 1 + F.log(F.least(F.col("together") / F.col("term_docs"), F.lit(1.0))) / F.log(F.col("total") / F.col("entity_docs"))
-    flagged = (
+    chance = F.col("entity_docs") / F.col("total")
+    share = 1 - F.log(F.least((F.col("together") + chance) / (F.col("term_docs") + 1), F.lit(1.0))) / F.log(chance)
+    flagged = stored(
         pairs.join(spoken, "term").join(held, "entity").join(F.broadcast(total))
-        .where((F.col("total") > F.col("entity_docs")) & (share >= disclosure)).select("entity", "term"))
-    return holders.join(flagged, "entity").groupBy("doc_id", "text_key").agg(
-        F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("terms"))
+        .where((F.col("total") > F.col("entity_docs")) & (share >= disclosure))
+        .groupBy("entity").agg(F.collect_set("term").alias("terms")), "revealing")
+    # One entity may stand in a large part of all documents.
+    told = join_dimension(holders, flagged, "entity", max_rows=100_000).select("doc_id", "text_key", F.explode("terms").alias("term"))
+    return told.groupBy("doc_id", "text_key").agg(F.concat(
+        F.lit(rf"(?iu)(?<!{_LETTER})(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"), F.lit(rf")(?!{_LETTER})")).alias("terms"))
 
 
-def personal_data(docs: DataFrame, disclosure: float = 0.8, contexts: int = 5) -> DataFrame:
+def personal_data(docs: DataFrame, disclosure: float = 0.8) -> DataFrame:
     """Add the personal data of every whole text to ``docs``.
 
     Adds ``entities`` (matches of ``PATTERNS``) and ``spans`` (those and the
@@ -137,11 +144,16 @@ def personal_data(docs: DataFrame, disclosure: float = 0.8, contexts: int = 5) -
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     own = docs.select("doc_id", text.alias("text"))
     found = own.select("doc_id", F.xxhash64("text").alias("text_key"), "text", all_entities(F.col("text")).alias("entities"))
-    terms = stored(revealing_terms(found.where(F.size("entities") > 0), own, disclosure, contexts), "terms").select(
+    terms = stored(revealing_terms(found.where(F.size("entities") > 0), own, disclosure), "terms").select(
         F.col("doc_id").alias("_term_doc"), F.col("text_key").alias("_term_key"), F.col("terms").alias("_terms"))
-    joined = docs.join(
-        terms, docs["doc_id"].eqNullSafe(F.col("_term_doc")) & (F.xxhash64(text) == F.col("_term_key")), "left")
-    joined = joined.withColumn("entities", all_entities(text))
+    # Only texts that hold an entity can have terms, so no others are shuffled.
+    entities = all_entities(text)
+    holding = docs.where(F.size(entities) > 0)
+    holding = holding.join(
+        terms, holding["doc_id"].eqNullSafe(F.col("_term_doc")) & (F.xxhash64(text) == F.col("_term_key")), "left")
+    others = docs.where(F.size(entities) == 0).withColumns({
+        **{name: F.lit(None).cast(kind) for name, kind in terms.dtypes}, "entities": F.array().cast(_TAGGED)})
+    joined = holding.withColumn("entities", entities).select(others.columns).unionByName(others)
     inside = F.when(F.col("_terms").isNotNull(), F.filter(
         _tagged(_matches(text, F.col("_terms")), TERM, len(KINDS)),
         lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"]))))

@@ -109,19 +109,21 @@ def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float) -> Dat
     names = F.array_distinct(F.concat(
         F.regexp_extract_all(F.lower(before), F.lit(rf"(?<=(?s:.)){_NAME}"), F.lit(0)),
         F.regexp_extract_all(F.lower(after), F.lit(rf"{_NAME}(?=(?s:.))"), F.lit(0))))
+    # Every row is a document, repeated ones and those without an id too.
+    rows = found.withColumn("row", F.monotonically_increasing_id())
     entity = stored(
-        found.select("doc_id", "text_key", "text", F.explode("entities").alias("span")).select(
-            "doc_id", "text_key", F.lower("span.value").alias("entity"), names.alias("names")), "entities")
+        rows.select("row", "doc_id", "text_key", "text", F.explode("entities").alias("span")).select(
+            "row", "doc_id", "text_key", F.lower("span.value").alias("entity"), names.alias("names")), "entities")
 
-    near = entity.select("doc_id", "entity", F.explode("names").alias("term"))
-    pairs = near.groupBy("entity", "term").agg(F.approx_count_distinct("doc_id").alias("together"))
+    near = entity.select("row", "entity", F.explode("names").alias("term")).distinct()
+    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together"))
+    held = entity.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("entity_docs"))
     holders = entity.select("doc_id", "text_key", "entity").distinct()
-    held = holders.groupBy("entity").agg(F.count("*").alias("entity_docs"))
     spoken = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_NAME), F.lit(0)))).alias("term"))
     spoken = spoken.groupBy("term").agg(F.count("*").alias("term_docs"))
     total = docs.agg(F.count("*").alias("total"))
     chance = F.col("entity_docs") / F.col("total")
-    share = 1 - F.log(F.least((F.col("together") + chance) / (F.col("term_docs") + 1), F.lit(1.0))) / F.log(chance)
+    share = 1 - F.log((F.col("together") + chance) / (F.col("term_docs") + 1)) / F.log(chance)
     flagged = stored(
         pairs.join(spoken, "term").join(held, "entity").join(F.broadcast(total))
         .where((F.col("total") > F.col("entity_docs")) & (share >= disclosure))

@@ -20,8 +20,13 @@ from mdspark.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no known language: null, or without letters."""
+    """Drop documents whose text is in no known language: null, or without letters.
+
+    Without labelled documents to learn from, every text with letters stays.
+    """
     profiles = learn_profiles(docs.where(~held_out(F.col("doc_id"))))
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(identify_language(F.col("text"), profiles)["lang_pred"] != UNKNOWN)
 
 

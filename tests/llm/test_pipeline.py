@@ -18,6 +18,12 @@ def test_stages_take_effect(spark):
     assert kept[3] == "write to [EMAIL] now please"
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "a text of its own", None), (2, None, None), (3, "123 -", None), (None, "été", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["text"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {"a text of its own", "été"}
+
+
 def test_run_and_empty_documents(spark, small, tmp_path):
     packed = corpus_pipeline.run(spark, small)
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0

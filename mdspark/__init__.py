@@ -19,4 +19,12 @@ Sub-packages:
 * ``streaming`` -- incremental versions of ingestion and monitoring jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Executors need not have this package installed: its functions travel by
+# value inside task closures.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

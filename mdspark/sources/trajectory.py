@@ -19,18 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-import mdspark
 from mdspark.operators.trajectory import join_dimension
 from mdspark.sources import netcdf
 
-# Executors need the decoder but not necessarily an installed copy of this
-# package: functions of the package travel by value inside task closures.
-cloudpickle.register_pickle_by_value(mdspark)
-
 ROWS_PER_BATCH = 1 << 20
 NO_NUMBER = "file name carries no frame number"
 

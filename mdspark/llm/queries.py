@@ -12,6 +12,7 @@ from mdspark.llm.language import identify_language, learn_profiles
 from mdspark.llm.mixing import mix_sources
 from mdspark.llm.packing import pack_documents
 from mdspark.llm.quality import learn_quality, score_quality
+from mdspark.llm.resampling import resample_to_target
 from mdspark.llm.rules import judge_quality
 from mdspark.llm.sanitise import KINDS, personal_data, written_spans
 from mdspark.llm.secret_scan import KINDS as SECRETS
@@ -90,3 +91,9 @@ def find_secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [_count_kind("base", kind) for kind in SECRETS]
     return found.select(
         "doc_id", *counts, F.sha2(written_spans(F.col("base")), 256).alias("base_sha256"), written_spans(F.col("spans")).alias("spans"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw that resembles the benchmark."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return resample_to_target(_documents(spark, data_dir), benchmark).select("doc_id", "n_features", "weight", "score", "rank")

@@ -18,6 +18,7 @@ from mdspark.llm.sanitise import KINDS, personal_data, written_spans
 from mdspark.llm.secret_scan import KINDS as SECRETS
 from mdspark.llm.secret_scan import scan_secrets
 from mdspark.llm.token_output import token_rows
+from mdspark.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +98,12 @@ def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight, score and rank of every document in a draw that resembles the benchmark."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return resample_to_target(_documents(spark, data_dir), benchmark).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three of four folds."""
+    docs = _documents(spark, data_dir)
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4, F.lit(2))
+    model = learn_toxicity(docs.where(fold != 2), spark.read.parquet(f"{data_dir}/labels.parquet").where(fold != 2))
+    scored = docs.select("doc_id", (fold == 2).alias("held_out"), score_toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

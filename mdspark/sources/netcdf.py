@@ -204,6 +204,19 @@ def read_record_variable(buf: bytes, header: Header, name: str) -> np.ndarray:
     return out
 
 
+def records_start(header: Header) -> int | None:
+    """Offset of the first record: what lies before it belongs to every frame."""
+    return min((v.begin for v in header.variables.values() if header.is_record(v)), default=None)
+
+
+def part_of_file(head: bytes, records: bytes, count: int) -> bytes:
+    """A complete file of ``count`` records, with the header of the file they come from.
+
+    ``head`` is all that lies before the first record of that file.
+    """
+    return head[:4] + struct.pack(">I", count) + head[8:] + records
+
+
 def file_summary(buf: bytes) -> tuple[int | None, int | None, bool]:
     """``(n_frames, n_atoms, complete)``; counts are None if the header fails."""
     try:

@@ -42,10 +42,14 @@ def run_name(path: Column) -> Column:
 
 
 def first_frame(path: Column) -> Column:
-    """The number after the last ``.`` of the base name without ``.nc``, plus 1."""
-    stem = F.regexp_replace(base_name(path), r"\.nc$", "")
+    """The number after the last ``.`` of the base name without ``.nc``, plus 1.
+
+    A range of a large file, ``name.nc#n``, starts n frames later.
+    """
+    stem = F.regexp_replace(base_name(path), r"\.nc(#\d+)?$", "")
     number = F.substring_index(stem, ".", -1)
-    return F.when(number.rlike(r"^\d+$"), number.cast("int") + 1)
+    skipped = F.coalesce(F.regexp_extract(path, r"\.nc#(\d+)$", 1).try_cast("int"), F.lit(0))
+    return F.when(number.rlike(r"^\d+$"), number.cast("int") + 1 + skipped)
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

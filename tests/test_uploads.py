@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from mdspark import cli
 from mdspark.plans import files
-from mdspark.sources.uploads import UploadFiles
+from mdspark.sources import trajectory
+from mdspark.sources.uploads import UploadFiles, read_trajectory_files
 
 from compare import assert_same_rows
 
@@ -75,6 +76,37 @@ def test_rmsd_matches(spark, small, one_system, tmp_path):
     assert_same_rows(got.select(*cols).toPandas(), want, rel=1e-9, abs_tol=1e-9)
 
 
+def test_files_read_in_ranges_give_the_same_rows(spark, one_system):
+    _, topo_path, traj_dir = one_system
+    whole = UploadFiles(spark, topo_path, traj_dir)
+    ranged = UploadFiles(spark, topo_path, traj_dir, whole_bytes=0, range_bytes=1)
+    cols = ["frame", "atom_id", "x", "y", "z", "time_ps"]
+    want = trajectory.ingest_trajectory_files(whole.trajectory_files).select(*cols).toPandas()
+    assert len(want) > 0
+    assert_same_rows(trajectory.ingest_trajectory_files(ranged.trajectory_files).select(*cols).toPandas(), want)
+    size = F.max(F.length("body"))
+    assert ranged.trajectory_files.agg(size).first()[0] < whole.trajectory_files.agg(size).first()[0]
+
+    stitched = [trajectory.stitch_trajectory(f, trajectory.file_positions(f)).drop("file_id", "directory").toPandas()
+                for f in (ranged.trajectory_files, whole.trajectory_files)]
+    assert_same_rows(*stitched)
+
+
+def test_damaged_files_are_reported_whatever_their_size(spark, one_system, tmp_path):
+    # Made-up damage: a file cut off in its last frame, one without a header, an empty one.
+    _, topo_path, traj_dir = one_system
+    whole = trajectory.trajectory_file_frames(UploadFiles(spark, topo_path, traj_dir).trajectory_files)
+    assert whole.filter("complete").count() > 0
+    for i, name in enumerate(sorted(os.listdir(traj_dir))):
+        body = open(f"{traj_dir}/{name}", "rb").read()
+        (tmp_path / name).write_bytes([body[:-1], b"not a trajectory", b""][i % 3])
+    reasons = [
+        {(r["file_name"], r["reason"]) for r in trajectory.unreadable_files(read_trajectory_files(spark, str(tmp_path), whole_bytes=n)).collect()}
+        for n in (0, 1 << 30)
+    ]
+    assert reasons[0] == reasons[1] and len(reasons[0]) == len(os.listdir(traj_dir))
+
+
 def test_command_line_writes_job_output(spark, small, one_system, tmp_path):
     topo_id, topo_path, traj_dir = one_system
     out = str(tmp_path / "mask")

@@ -10,14 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mdspark.operators import hbonds, imaging, motion, quality, rmsd, select
+from mdspark.operators import hbonds, imaging, motion, principal, quality, rmsd, secondary, select, states, surface
 from mdspark.operators import trajectory as T
+from mdspark.operators.blocks import frame_blocks
 from mdspark.operators.frames import number_frames, unbroken_series
 from mdspark.plans import analysis
 from mdspark.plans.tables import Tables
 from mdspark.session import checkpointed, fresh_dir, stored
 
 BACKBONE = ("N", "CA", "C", "C5'", "C4'", "C3'")
+# One atom per residue traces the chain: of an amino acid, or of a nucleotide.
+TRACE = ("CA", "C4'")
 
 
 def _complete_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +143,57 @@ def radial_distribution(
     return motion.radial_distribution(marked, imaging.run_boxes(t.runs, t.systems), bins)
 
 
+def secondary_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Helix, strand, turn, bend or coil for every residue of every complete frame."""
+    backbone = ~select.water_predicate() & select.atom_name().isin(*secondary.ATOMS)
+    return secondary.secondary_structure(_rows(spark, data_dir, _complete_frames(spark, data_dir), atom_filter=backbone))
+
+
+def solvent_exposure(spark: SparkSession, data_dir: str, probe: float = surface.PROBE) -> DataFrame:
+    """How much of each residue is open to the solvent in every complete frame."""
+    solute = _solute_atoms(Tables(spark, data_dir).atoms)
+    return surface.solvent_exposure(_rows(spark, data_dir, _complete_frames(spark, data_dir), solute), probe)
+
+
+def conformational_states(
+    spark: SparkSession, data_dir: str, names: tuple[str, ...] = TRACE, cutoff: float = 0.5, out_dir: str | None = None
+) -> DataFrame:
+    """The conformational state of every complete frame, shared by all runs of a system.
+
+    Writes the states of all frames (``states``), each state's founding frame
+    (``founders``) and the frames per run and state (``visits``).
+    """
+    t = Tables(spark, data_dir)
+    traced = ~select.water_predicate() & select.atom_name().isin([name.strip() for name in names])
+    labelled = T.attach_topology(t.coords, t.runs, t.atoms, traced, keep_system=True)
+    rows = labelled.join(_complete_frames(spark, data_dir), ["run_id", "frame"], "left_semi")
+    found, founders = states.conformational_states(frame_blocks(rows, ["system_id"]), cutoff)
+    path = out_dir or fresh_dir(spark, "conformational_states")
+    found.write.mode("overwrite").parquet(f"{path}/states")
+    founders.write.mode("overwrite").parquet(f"{path}/founders")
+    found = spark.read.parquet(f"{path}/states")
+    visits = found.groupBy("system_id", "run_id", "state").agg(F.count(F.lit(1)).alias("n_frames"))
+    visits.write.mode("overwrite").parquet(f"{path}/visits")
+    return found
+
+
+def principal_motions(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The collective motions that explain most of each run's movement.
+
+    Writes them (``components``) and every frame's place along each
+    (``projections``).
+    """
+    t = Tables(spark, data_dir)
+    traced = T.topology_atoms(t.atoms).filter(select.atom_name().isin(*TRACE)).select("system_id", "atom_id")
+    traced = T.run_systems(t.runs).join(traced, "system_id").select("run_id", "atom_id")
+    aligned = align_trajectory(spark, data_dir).join(traced, ["run_id", "atom_id"], "left_semi")
+    components, projections = principal.principal_motions(frame_blocks(aligned), k)
+    path = out_dir or fresh_dir(spark, "principal_motions")
+    components.write.mode("overwrite").parquet(f"{path}/components")
+    projections.write.mode("overwrite").parquet(f"{path}/projections")
+    return spark.read.parquet(f"{path}/components")
+
+
 def run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per run that tells whether it is complete and stable.
 
@@ -155,7 +209,7 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     names = {"n_complete": quality.STATUS_COMPLETE, "n_truncated": quality.STATUS_TRUNCATED, "n_nan": quality.STATUS_NAN}
     counts = status.groupBy("run_id").agg(*[F.count_if(F.col("status") == s).alias(c) for c, s in names.items()])
     missing = quality.frame_gaps(t.coords).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_missing"))
-    traced = ~select.water_predicate() & select.atom_name().isin("CA", "C4'")
+    traced = ~select.water_predicate() & select.atom_name().isin(*TRACE)
     drift = rmsd.best_fit_rmsd(_rows(spark, data_dir, frames, atom_filter=traced), frames)
     drift = drift.groupBy("run_id").agg(F.max("rmsd").alias("max_rmsd"))
     radius = _gyration(spark, data_dir, frames).groupBy("run_id").agg(F.avg("radius").alias("mean_gyration"))

@@ -37,6 +37,7 @@ JOBS = (
     "files_hydrogen_bonds",
     "files_auto_image_pdb",
     "files_imaged_extent",
+    "export_dry_trajectory",
     "ingest_topology",
     "topology_validation",
     "residue_spans",

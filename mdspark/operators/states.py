@@ -17,12 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mdspark.operators.blocks import positions
-from mdspark.operators.trajectory import join_dimension
+from mdspark.operators.trajectory import join_sized
 from mdspark.session import stored
 
 BATCH = 1024
-# Founders of one round up to this size are broadcast.
-BROADCAST_BYTES = 64 << 20
 BLOCK = ["system_id", "run_id", "part"]
 FOUNDERS = "system_id bigint, first int, runs array<bigint>, founders array<int>, points array<double>"
 NEAREST = "system_id bigint, run_id bigint, part bigint, frames array<int>, states array<int>, rmsd array<double>"
@@ -108,7 +106,7 @@ def conformational_states(blocks: DataFrame, cutoff: float = 0.5, batch: int = B
             free = nearest.select(*BLOCK, F.size(F.filter("rmsd", lambda d: d > cutoff)).alias("n"), "rmsd").filter("n > 0")
         upto = F.sum("n").over(Window.partitionBy("system_id").orderBy("run_id", "part"))
         chosen = free.withColumn("upto", upto).filter((F.col("upto") <= batch) | (F.col("upto") == F.col("n"))).drop("n", "upto")
-        if nearest is not None and chosen.isEmpty():
+        if founders is not None and chosen.isEmpty():
             break
         known = F.lit(0).alias("known")
         if founders is not None:
@@ -117,13 +115,9 @@ def conformational_states(blocks: DataFrame, cutoff: float = 0.5, batch: int = B
         new = stored(
             blocks.join(chosen, BLOCK).select(*BLOCK, "frames", "xyz", "rmsd", known)
             .groupBy("system_id").applyInPandas(_find_founders(cutoff), FOUNDERS), "founders")
-        size = new.agg(F.sum(F.size("points"))).first()[0] or 0
-        compared = join_dimension(blocks, new, "system_id", max_rows=1 << 30 if 8 * size <= BROADCAST_BYTES else -1)
-        compared = compared.mapInPandas(_compare, NEAREST)
+        compared = join_sized(blocks, new, "system_id", F.size("points")).mapInPandas(_compare, NEAREST)
         nearest = stored(compared if nearest is None else _nearer(nearest, compared), "nearest")
         founders = new if founders is None else founders.unionByName(new)
-        if size == 0:
-            break
     states = nearest.select("system_id", "run_id", F.explode(F.arrays_zip("frames", "states", "rmsd")).alias("f"))
     states = states.select("system_id", "run_id", F.col("f.frames").alias("frame"), F.col("f.states").alias("state"), F.col("f.rmsd").alias("rmsd"))
     found = founders.select("system_id", "first", F.posexplode(F.arrays_zip("runs", "founders")).alias("at", "f"))

@@ -82,6 +82,18 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str, how
     return fact.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+BROADCAST_BYTES = 64 << 20
+
+
+def join_sized(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str, values: Column, how: str = "inner") -> DataFrame:
+    """``join_dimension`` for a table of arrays, broadcast only up to ``BROADCAST_BYTES``.
+
+    ``values`` is the number of 8-byte values a row of ``dim`` holds.
+    """
+    size = dim.agg(F.sum(values)).first()[0] or 0
+    return join_dimension(fact, dim, on, how, max_rows=BROADCAST_ROWS if 8 * size <= BROADCAST_BYTES else -1)
+
+
 def topology_atoms(atoms: DataFrame) -> DataFrame:
     """Atoms with trimmed names, one row per ``(system_id, atom_id)``."""
     return atoms.dropDuplicates(["system_id", "atom_id"]).select(

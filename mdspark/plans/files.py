@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mdspark.operators import geometry, hbonds, imaging, rmsd, select, structure
 from mdspark.session import fresh_dir, stored
-from mdspark.sinks import text
+from mdspark.sinks import binary, text
 from mdspark.sources import topology as topo
 from mdspark.sources import trajectory as traj
 from mdspark.plans.tables import Tables
@@ -157,6 +157,27 @@ def load_trajectory(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(path)
 
 
+def export_dry_trajectory(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_byte_order: str = "little"
+) -> DataFrame:
+    """Write every usable trajectory file again without its water.
+
+    Writes the files themselves (``files``, listed in ``written``) and the
+    atoms they hold, numbered as in the files (``atoms``).
+    """
+    t = uploads(spark, data_dir)
+    out_dir = _out(spark, "export_dry_trajectory", out_dir)
+    parsed = topo.valid_files(t.topology_files)
+    atoms = topo.topology_atoms(parsed).withColumnRenamed("file_id", "topology_file_id")
+    binary.kept_atoms(atoms).write.mode("overwrite").parquet(f"{out_dir}/atoms")
+    kept = spark.read.parquet(f"{out_dir}/atoms")
+    counts = parsed.select(F.col("file_id").alias("topology_file_id"), F.col("n_atoms").alias("file_atoms"))
+    numbered = t.trajectory_files.filter(traj.first_frame(F.col("file_name")).isNotNull())
+    dry = stored(binary.dry_files(numbered, kept, counts, time_byte_order), "dry-trajectory")
+    binary.write_bodies(dry, f"{out_dir}/files").write.mode("overwrite").parquet(f"{out_dir}/written")
+    return dry
+
+
 def _as_runs(loaded: DataFrame) -> DataFrame:
     """Pack ``(topology_file_id, run_name)`` into the run key of the operators."""
     return loaded.withColumn("run_id", F.struct(*[F.col(c) for c in RUN]))

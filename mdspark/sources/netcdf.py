@@ -240,16 +240,15 @@ def _time_values(buf: bytes, header: Header, byte_order: str) -> np.ndarray:
     return raw.astype(np.float64)
 
 
-def decode_coordinates(buf: bytes, time_byte_order: str = "little") -> tuple[np.ndarray, np.ndarray]:
-    """``(coordinates[frame, atom, 3] as float64, time[frame] as float64)``.
+def stored_coordinates(buf: bytes, time_byte_order: str = "little") -> tuple[np.ndarray, np.ndarray]:
+    """``(coordinates[frame, atom, 3] as stored, time[frame] as float64)``.
 
-    Raises ``FormatError`` for unreadable or cut-off files.  float32 values
-    widen exactly to float64.
+    Raises ``FormatError`` for unreadable or cut-off files.
     """
     header = parse_header(buf)
     if not is_complete(header, len(buf)):
         raise FormatError("file is cut off before its last record")
-    coords = read_record_variable(buf, header, "coordinates").astype(np.float64)
+    coords = read_record_variable(buf, header, "coordinates")
     if coords.ndim != 3 or coords.shape[2] != 3:
         raise FormatError("coordinates must be frame x atom x 3")
     if "time" in header.variables:
@@ -259,11 +258,17 @@ def decode_coordinates(buf: bytes, time_byte_order: str = "little") -> tuple[np.
     return coords, time
 
 
+def decode_coordinates(buf: bytes, time_byte_order: str = "little") -> tuple[np.ndarray, np.ndarray]:
+    """As ``stored_coordinates``, with coordinates as float64, which holds float32 exactly."""
+    coords, time = stored_coordinates(buf, time_byte_order)
+    return coords.astype(np.float64), time
+
+
 def write_trajectory(coords: np.ndarray, time: np.ndarray | None = None, version: int = 1) -> bytes:
     """Encode ``coords[frame, atom, 3]`` (and ``time``) as an AMBER NetCDF file.
 
-    The inverse of ``decode_coordinates``: used to build exact round-trip
-    inputs.  Variables: ``spatial`` (char), ``time`` and ``coordinates``
+    The inverse of ``decode_coordinates`` with times read as ``big``-endian, as
+    the format prescribes.  Variables: ``spatial`` (char), ``time`` and ``coordinates``
     (float32 record variables).
     """
     coords = np.asarray(coords, dtype=">f4")

@@ -23,10 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mdspark.functions.stores import open_stored
 from mdspark.sources import netcdf
 
 TRAJECTORY_GLOB = "*.nc"
@@ -63,14 +63,6 @@ def read_topology_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def open_stored(path: str) -> pa.NativeFile:
-    """Open a stored file for reading at any offset, by the path Spark gives it."""
-    if path.startswith("file:") or "://" not in path:
-        return pyarrow.fs.LocalFileSystem().open_input_file("/" + path.removeprefix("file:").lstrip("/"))
-    store, name = pyarrow.fs.FileSystem.from_uri(path)
-    return store.open_input_file(name)
-
-
 def _read_head(path: str, length: int) -> tuple[bytes, netcdf.Header]:
     """All that lies before a file's first record, and the header in it."""
     with open_stored(path) as file:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mdspark.llm.skew import join_per_key
 from mdspark.llm.storage import stored
 
 
-def _nearest(links: DataFrame) -> DataFrame:
+def _nearest(links: DataFrame, total: int) -> DataFrame:
     """Each ``(a, b)`` with ``low``, the smallest node that ``a`` touches or is."""
-    lowest = links.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-    return links.join(lowest, "a")
+    lowest = links.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("*").alias("n_rows"))
+    return join_per_key(links, lowest, ["a"], total)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         state = now
         both = links.union(links.select("b", "a"))
-        larger = _nearest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        smaller = _nearest(larger.where("a > b").distinct())
+        larger = _nearest(both, 2 * now[0]).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        smaller = _nearest(stored(larger.where("a > b").distinct(), "links"), now[0])
         smaller = smaller.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         links = stored(smaller.where("a > b").distinct(), "links")

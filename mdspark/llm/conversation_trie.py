@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mdspark.llm.skew import join_per_key
 from mdspark.llm.storage import stored
 
 # Ids of this many consecutive numbers are written as one piece of an end list.
 LIST_IDS = 4096
-# A node with more than one in this many of all nodes as children is joined map-side.
-WIDE = 1000
 _NODE = ["key_1", "key_2", "depth"]
 
 
@@ -139,19 +138,15 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
 
     up = ["up_1", "up_2", "up_depth"]
     below = nodes.withColumn("up_depth", F.col("depth") - 1)
-    fans = below.where("depth > 0").groupBy(*up).agg(F.count("*").alias("n_children"))
+    fans = below.where("depth > 0").groupBy(*up).agg(F.count("*").alias("n_rows"))
     parents = stored(nodes.select(
         F.col("key_1").alias("up_1"), F.col("key_2").alias("up_2"), F.col("depth").alias("up_depth"), F.col("conv_id").alias("parent_conv_id"),
     ).join(fans, up), "parents")
-    # Fewer than WIDE parents can be this wide, whatever the number of nodes.
-    is_wide = F.col("n_children") * WIDE > nodes.count()
-    wide = F.broadcast(parents.where(is_wide).drop("n_children").withColumnRenamed("parent_conv_id", "wide_conv_id"))
-    below = below.join(wide, up, "left")
-    narrow = below.where("wide_conv_id is null").join(parents.where(~is_wide).drop("n_children"), up, "left")
-    below = below.where("wide_conv_id is not null").withColumn("parent_conv_id", F.col("wide_conv_id")).unionByName(narrow)
+    root = below.where("depth = 0").withColumn("parent_conv_id", F.lit(None).cast("long"))
+    below = join_per_key(below.where("depth > 0"), parents, up, nodes.count()).unionByName(root)
 
     counts = parents.select(
-        F.col("up_1").alias("key_1"), F.col("up_2").alias("key_2"), F.col("up_depth").alias("depth"), "n_children")
+        F.col("up_1").alias("key_1"), F.col("up_2").alias("key_2"), F.col("up_depth").alias("depth"), F.col("n_rows").alias("n_children"))
     nothing = hashlib.sha256().hexdigest()
     return below.join(saved, _NODE).join(counts, _NODE, "left").join(_end_lists(ends), _NODE, "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", F.coalesce("n_children", zero).alias("n_children"), "n_leaves",

@@ -2,7 +2,8 @@
 
 Documents with equal word sequences are one text. The texts' MinHash values
 are cut into bands; texts that agree on a whole band become candidates, and
-every candidate pair is verified on its full shingle sets.
+every candidate pair is verified on its full shingle sets. Verification
+compares blocks of texts, and only blocks that some band ties together.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mdspark.llm.components import connected_components
+from mdspark.llm.skew import join_per_key
 from mdspark.llm.storage import stored
 from mdspark.llm.words import chunks, hash_shingles, hash_words, mix, slices
 
@@ -72,6 +74,7 @@ def _sign(width: int, bands: int, rows: int):
                 flat = pa.array(buckets.view(np.int64).ravel())
                 yield pa.record_batch({
                     "doc_id": ids[part.start : part.stop],
+                    "content": batch.column(2)[part.start : part.stop],
                     "key_1": keys[:, 0].copy(),
                     "key_2": keys[:, 1].copy(),
                     "n_shingles": np.diff(ends),
@@ -107,7 +110,7 @@ def _overlaps(texts: list[str], left: np.ndarray, right: np.ndarray, width: int,
 
 def _verify(width: int, similarity: float):
     def run(table: pa.Table) -> pa.Table:
-        every = sorted(zip(*(table[c].to_pylist() for c in ("text_id", "block", "copies", "text"))), key=lambda r: (r[0], r[3] or ""))
+        every = sorted(zip(*(table[c].to_pylist() for c in ("node", "block", "copies", "text"))), key=lambda r: r[0])
         rows = [r for i, r in enumerate(every) if i == 0 or r[0] != every[i - 1][0]]
         ids, block, copies = (np.array([r[i] for r in rows]) for i in range(3))
         texts = [r[3] for r in rows]
@@ -129,11 +132,25 @@ def _verify(width: int, similarity: float):
             root = root[root]
             if np.array_equal(root, before):
                 break
-        return pa.table({"text_id": ids, "root": ids[root], "links": found})
+        return pa.table({"node": ids, "root": ids[root], "links": found})
 
     return run
 
 
+def _block_pairs(members: DataFrame, shared: DataFrame) -> DataFrame:
+    """``(family, block, one, other)``: which blocks of a family to compare, from either side.
+
+    ``shared`` has the ``node`` and ``bucket`` of texts that agree on a band.
+    Two blocks meet if they hold texts of one bucket.
+    """
+    alone = members.select("family", "block", F.col("block").alias("one"), F.col("block").alias("other")).distinct()
+    large = members.where("blocks > 1").select("node", "family", "block")
+    held = shared.join(large, "node").groupBy("bucket").agg(F.any_value("family").alias("family"), F.collect_set("block").alias("held"))
+    tied = held.where(F.size("held") > 1).select("family", "held", F.explode("held").alias("one"))
+    tied = tied.select("family", "one", F.explode("held").alias("other")).where("one < other").distinct()
+    return alone.unionByName(tied.select("family", F.explode(F.array("one", "other")).alias("block"), "one", "other"))
+
+
 def similar_documents(docs: DataFrame, width: int = 5, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
     """Find every document's near and exact copies.
 
@@ -149,53 +166,60 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: float = 0.8,
 
     A text of fewer than ``width`` words is one shingle. Null counts as an
     empty text; texts without words match only equal texts. Repeated rows
-    count as copies; rows with one ``doc_id`` but different texts share a class. Rows with a null ``doc_id`` are not compared: they return
+    count as copies, and rows with one ``doc_id`` but different texts are
+    different documents. Rows with a null ``doc_id`` are not compared: they return
     null ids and zero links. An empty table gives an empty result.
     """
     bands, rows = choose_bands(similarity, recall)
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    named = own.where("doc_id is not null")
+    named = own.where("doc_id is not null").withColumn("content", F.xxhash64("text"))
     signed = stored(named.mapInArrow(
         _sign(width, bands, rows),
-        "doc_id long, key_1 long, key_2 long, n_shingles long, buckets array<long>",
+        "doc_id long, content long, key_1 long, key_2 long, n_shingles long, buckets array<long>",
     ), "signatures")
 
+    # Texts get numbers of their own, as one doc_id may stand for several.
     texts = stored(
         signed.groupBy("key_1", "key_2").agg(
-            F.min("doc_id").alias("text_id"), F.count("*").alias("copies"),
+            F.min("doc_id").alias("text_id"), F.min_by("content", "doc_id").alias("content"), F.count("*").alias("copies"),
             F.max("n_shingles").alias("n_shingles"), F.any_value("buckets").alias("buckets"),
-        ), "texts")
-    placed = texts.select("text_id", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low < high")
-    candidates = connected_components(
-        placed.join(shared.select("bucket", "low"), "bucket").select(F.col("text_id").alias("a"), F.col("low").alias("b"))
-    )
-
-    members = candidates.select(F.col("node").alias("text_id"), F.col("root").alias("family")).join(
-        texts.select("text_id", "copies", "n_shingles"), "text_id")
+        ).withColumn("node", F.monotonically_increasing_id()), "texts")
+    placed = texts.select("node", F.explode("buckets").alias("bucket"))
+    low = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket", "low")
+    shared = stored(placed.join(low, "bucket"), "buckets")
+    candidates = connected_components(shared.select(F.col("node").alias("a"), F.col("low").alias("b")))
+
+    # Texts that share their lowest common bucket mostly share a block, so the
+    # clusters of a family that only a few texts tie together rarely meet.
+    members = candidates.withColumnRenamed("root", "family").join(texts.select("node", "text_id", "content", "copies", "n_shingles"), "node")
     sizes = members.groupBy("family").agg(
-        F.greatest(
-            F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
-        ).cast("int").alias("blocks"))
-    tasks = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks").cast("int"))
-    tasks = tasks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "text_id", "family", "copies", "block", "blocks",
-        F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other"))
+        F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    members = members.join(sizes, "family")
+    homes = shared.join(members.where("blocks > 1").select("node"), "node", "left_semi").groupBy("node").agg(F.min("bucket").alias("home"))
+    crowds = homes.groupBy("home").agg((F.ceil(8 * F.count("*") / BLOCK_TEXTS)).alias("cells"))
+    homes = homes.join(crowds, "home").select("node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "cells")).alias("cell"))
+    members = stored(members.join(homes, "node", "left").withColumn(
+        "block", F.coalesce(F.pmod("cell", "blocks"), F.lit(0)).cast("int")).drop("cell"), "members")
+    tasks = members.join(_block_pairs(members, shared), ["family", "block"])
     checked = stored(
-        tasks.join(named, F.col("text_id") == F.col("doc_id"))
-        .groupBy("family", "one", "other", "blocks")
-        .applyInArrow(_verify(width, similarity), "text_id long, root long, links long"), "links")
+        tasks.join(named.withColumnRenamed("doc_id", "text_id"), ["text_id", "content"])
+        .select("node", "family", "copies", "block", "one", "other", "text")
+        .groupBy("family", "one", "other")
+        .applyInArrow(_verify(width, similarity), "node long, root long, links long"), "links")
 
     # A family of one block is finished; the pieces of larger ones are joined.
-    joined = connected_components(checked.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
-    links = checked.groupBy("text_id").agg(F.sum("links").alias("links"))
+    joined = connected_components(checked.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    links = checked.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = stored(joined.join(texts.select("node", "text_id"), "node"), "classes")
+    smallest = linked.groupBy("root").agg(F.min("text_id").alias("class_id"), F.count("*").alias("n_rows"))
+    named_classes = join_per_key(linked.select("node", "root"), smallest, ["root"], linked.count()).select("node", "class_id")
     classes = (
-        texts.select("key_1", "key_2", "text_id", "copies")
-        .join(links, "text_id", "left")
-        .join(joined.withColumnRenamed("node", "text_id"), "text_id", "left")
+        texts.select("key_1", "key_2", "text_id", "copies", "node")
+        .join(links, "node", "left")
+        .join(named_classes, "node", "left")
     )
     found = signed.select("doc_id", "key_1", "key_2").join(classes, ["key_1", "key_2"]).select(
-        "doc_id", F.coalesce("root", "text_id").alias("class_id"), "text_id",
+        "doc_id", F.coalesce("class_id", "text_id").alias("class_id"), "text_id",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     unnamed = own.where("doc_id is null").select(
         "doc_id", F.lit(None).cast("long").alias("class_id"), F.lit(None).cast("long").alias("text_id"), F.lit(0).cast("long").alias("n_links"))

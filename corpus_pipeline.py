@@ -30,16 +30,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.where(identify_language(F.col("text"), profiles)["lang_pred"] != UNKNOWN)
 
 
+def _keyed(docs: DataFrame, *also: str) -> DataFrame:
+    """Each row as one column ``row``, so that no name can clash, with a ``key``
+    of its id, text and the columns in ``also``.
+
+    Only rows that are equal in all of these share a key, whatever their ids.
+    """
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text", *also).alias("key"))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near and exact copies.
+    """Keep one document of each class of near and exact copies: the one with the smallest id.
 
-    Rows without an id are not compared and stay.
+    Rows without an id count as well, and lose to rows with one. Rows that
+    share an id but not their text are different documents.
     """
-    dropped = similar_documents(docs).where("doc_id <> class_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    kept = docs.join(stored(dropped, "dropped"), docs["doc_id"] == F.col("_dropped"), "left_anti")
-    repeated = stored(docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id"), "repeated")
-    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    rows = _keyed(docs)
+    found = stored(similar_documents(rows.select(F.col("key").alias("doc_id"), "row.text")), "similar")
+    copies = found.where("n_links > 0").groupBy("doc_id", "class_id").count().withColumnRenamed("doc_id", "key")
+    copies = stored(copies.join(rows.select("key", F.col("row.doc_id").alias("id")).distinct(), "key"), "copies")
+    best = copies.groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("best")).select("best.key")
+    dropped = copies.join(best, "key", "left_anti").select("key")
+    repeated = stored(copies.join(best, "key", "left_semi").where("count > 1").select("key"), "repeated")
+    kept = rows.join(stored(dropped, "dropped"), "key", "left_anti")
+    once = kept.join(repeated, "key", "left_anti")
+    return once.unionByName(kept.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("row.*")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +65,16 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights."""
-    times = mix_sources(docs).groupBy("doc_id").agg(F.max("times").alias("_times")).where("_times > 0")
-    times = times.withColumnRenamed("doc_id", "_mixed")
-    mixed = docs.join(stored(times, "times"), docs["doc_id"].eqNullSafe(F.col("_mixed")))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    """Repeat or leave out documents so that sources reach their target weights.
+
+    Rows equal in id, text and source share what they are taken together
+    evenly; where that leaves a rest, each has the same chance of one more.
+    """
+    rows = _keyed(docs, "source")
+    times = mix_sources(rows.select(F.col("key").alias("doc_id"), "row.text", "row.source"))
+    times = stored(times.groupBy(F.col("doc_id").alias("key")).agg(F.avg("times").alias("times")).where("times > 0"), "times")
+    mixed = rows.join(times, "key").withColumn("times", F.floor(F.col("times") + F.when(F.col("times") % 1 > 0, F.rand(7)).otherwise(0)))
+    return mixed.where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("row.*")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

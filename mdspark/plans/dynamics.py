@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mdspark.operators import hbonds, imaging, motion, principal, quality, rmsd, secondary, select, states, surface
+from mdspark.operators import (
+    bridges, hbonds, imaging, kinetics, motion, principal, quality, relaxation, rmsd, secondary, select, states, surface,
+)
 from mdspark.operators import trajectory as T
 from mdspark.operators.blocks import frame_blocks
 from mdspark.operators.frames import number_frames, unbroken_series
@@ -38,10 +40,15 @@ def _rows(spark: SparkSession, data_dir: str, frames: DataFrame, atoms: DataFram
     return labelled.join(frames, ["run_id", "frame"], "left_semi")
 
 
-def _solute_atoms(atoms: DataFrame) -> DataFrame:
-    """Topology atoms without water and without residues of a single atom (ions)."""
+def _molecule_atoms(atoms: DataFrame) -> DataFrame:
+    """Topology atoms without residues of a single atom (ions)."""
     size = F.count(F.lit(1)).over(Window.partitionBy("system_id", "res_id"))
-    return T.topology_atoms(atoms).filter(~select.water_predicate()).withColumn("size", size).filter("size > 1").drop("size")
+    return T.topology_atoms(atoms).withColumn("size", size).filter("size > 1").drop("size")
+
+
+def _solute_atoms(atoms: DataFrame) -> DataFrame:
+    """Topology atoms without water and ions."""
+    return _molecule_atoms(atoms).filter(~select.water_predicate())
 
 
 def radius_of_gyration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,6 +201,77 @@ def principal_motions(spark: SparkSession, data_dir: str, k: int = 10, out_dir:
     return spark.read.parquet(f"{path}/components")
 
 
+def water_bridges(spark: SparkSession, data_dir: str, most: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Residues that water holds together, by up to ``most`` waters in a row.
+
+    Writes them (``bridges``) and the share of each run's complete frames in
+    which a pair is bridged (``shares``).
+    """
+    t = Tables(spark, data_dir)
+    frames = _complete_frames(spark, data_dir)
+    atoms = _molecule_atoms(t.atoms)
+    polar = T.attach_topology(t.coords, t.runs, atoms, select.polar_predicate(), keep_system=True)
+    donors = hbonds.all_donors(t.atoms).unionByName(bridges.water_donors(atoms))
+    bonds = hbonds.hydrogen_bonds(polar.join(frames, ["run_id", "frame"], "left_semi"), donors, atoms)
+    labels = T.run_systems(t.runs).join(atoms, "system_id").select("run_id", "atom_id", "res_id", select.water_predicate().alias("water"))
+    path = out_dir or fresh_dir(spark, "water_bridges")
+    bridges.water_bridges(bridges.residue_links(bonds, labels), most).write.mode("overwrite").parquet(f"{path}/bridges")
+    found = spark.read.parquet(f"{path}/bridges")
+    total = frames.groupBy("run_id").agg(F.count(F.lit(1)).alias("total"))
+    held = found.groupBy("run_id", "res_a", "res_b").agg(F.count(F.lit(1)).alias("n_frames"))
+    T.join_dimension(held, total, "run_id").select("run_id", "res_a", "res_b", (F.col("n_frames") / F.col("total")).alias("share")).write.mode(
+        "overwrite"
+    ).parquet(f"{path}/shares")
+    return found
+
+
+def state_kinetics(spark: SparkSession, data_dir: str, lags: tuple[int, ...] = (1, 2, 5, 10), out_dir: str | None = None) -> DataFrame:
+    """How often, and how likely, a system changes between its states over given lags.
+
+    Runs of one system with equal time steps count together.  Writes the
+    changes (``changes``), each state's share in the long run (``shares``) and
+    the relaxation times (``times``); sets of states that never reach each
+    other are solved apart and named by their smallest state.
+    """
+    steps = Tables(spark, data_dir).runs.select("run_id", "dt_ps").dropDuplicates(["run_id"])
+    labelled = T.join_dimension(conformational_states(spark, data_dir), steps, "run_id")
+    solved = stored(kinetics.state_kinetics(kinetics.state_changes(labelled, lags)), "kinetics")
+    path = out_dir or fresh_dir(spark, "state_kinetics")
+    pool = kinetics.POOL
+    parts = {
+        "changes": solved.filter("kind = 'change'").select(
+            *pool, F.col("one").alias("from_state"), F.col("other").alias("to_state"), "n_pairs", F.col("value").alias("probability")),
+        "shares": solved.filter("kind = 'share'").select(*pool, F.col("one").alias("set"), F.col("other").alias("state"), F.col("value").alias("share")),
+        "times": solved.filter("kind = 'time'").select(
+            *pool, F.col("one").alias("set"), (F.col("value") * F.col("lag") * F.col("dt_ps")).alias("relaxation_ps")),
+    }
+    for name, rows in parts.items():
+        rows.write.mode("overwrite").parquet(f"{path}/{name}")
+    return spark.read.parquet(f"{path}/changes")
+
+
+def bond_relaxation(
+    spark: SparkSession, data_dir: str, pairs: tuple[tuple[str, str], ...] = relaxation.PAIRS, out_dir: str | None = None
+) -> DataFrame:
+    """How fast each residue's bond turns away from its direction within the molecule.
+
+    Writes the correlation by lag (``correlation``) and how far the bond stays
+    ordered in the end (``order``).
+    """
+    t = Tables(spark, data_dir)
+    names = sorted({name.strip() for pair in pairs for name in pair})
+    labels = T.run_systems(t.runs).join(T.topology_atoms(t.atoms).filter(select.atom_name().isin(names)), "system_id")
+    aligned = align_trajectory(spark, data_dir).join(labels.select("run_id", "atom_id", "atom_name", "res_id"), ["run_id", "atom_id"])
+    correlation, order = relaxation.relaxation(relaxation.bond_directions(aligned, pairs))
+    steps = t.runs.select("run_id", "dt_ps").dropDuplicates(["run_id"])
+    path = out_dir or fresh_dir(spark, "bond_relaxation")
+    T.join_dimension(correlation, steps, "run_id").select(
+        "run_id", "res_id", "lag", (F.col("lag") * F.col("dt_ps")).alias("time_ps"), "n_pairs", "correlation"
+    ).write.mode("overwrite").parquet(f"{path}/correlation")
+    order.write.mode("overwrite").parquet(f"{path}/order")
+    return spark.read.parquet(f"{path}/correlation")
+
+
 def run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per run that tells whether it is complete and stable.
 

@@ -226,6 +226,16 @@ def file_summary(buf: bytes) -> tuple[int | None, int | None, bool]:
     return header.numrecs, header.dim_length("atom"), is_complete(header, len(buf))
 
 
+def has_coordinates(buf: bytes) -> bool:
+    """True when the header announces positions of atoms, x, y and z for each frame."""
+    try:
+        header = parse_header(buf)
+    except (FormatError, struct.error, UnicodeDecodeError):
+        return False
+    v = header.variables.get("coordinates")
+    return v is not None and header.is_record(v) and len(v.dim_ids) == 3 and header.dims[v.dim_ids[2]][1] == 3
+
+
 def _time_values(buf: bytes, header: Header, byte_order: str) -> np.ndarray:
     """The ``time`` variable in the given byte order.
 

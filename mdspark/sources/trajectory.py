@@ -29,7 +29,7 @@ ROWS_PER_BATCH = 1 << 20
 NO_NUMBER = "file name carries no frame number"
 
 COORD_SCHEMA = "file_id long, frame int, atom_id int, x double, y double, z double, time_ps double"
-SUMMARY_SCHEMA = "file_id long, n_frames int, n_atoms int, complete boolean"
+SUMMARY_SCHEMA = "file_id long, n_frames int, n_atoms int, complete boolean, has_coordinates boolean"
 
 
 def base_name(path: Column) -> Column:
@@ -56,17 +56,18 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("file_id").to_pylist()
         bodies = batch.column("body")
-        n_frames, n_atoms, complete = [], [], []
+        n_frames, n_atoms, complete, placed = [], [], [], []
         for i in range(len(ids)):
             body = bodies[i].as_py()
             f, a, c = netcdf.file_summary(body) if body is not None else (None, None, False)
             n_frames.append(f)
             n_atoms.append(a)
             complete.append(c)
+            placed.append(body is not None and netcdf.has_coordinates(body))
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(n_frames, pa.int32()), pa.array(n_atoms, pa.int32()),
-             pa.array(complete, pa.bool_())],
-            names=["file_id", "n_frames", "n_atoms", "complete"],
+             pa.array(complete, pa.bool_()), pa.array(placed, pa.bool_())],
+            names=["file_id", "n_frames", "n_atoms", "complete", "has_coordinates"],
         )
 
 
@@ -133,14 +134,16 @@ def trajectory_file_frames(files: DataFrame) -> DataFrame:
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """Quarantine list: ``(file_id, file_name, reason)`` of files that cannot be decoded."""
-    frames = trajectory_file_frames(files)
+    summary = files.select("file_id", "body").mapInArrow(_summaries, SUMMARY_SCHEMA)
     reason = (
         F.when(F.col("n_frames").isNull(), F.lit("header does not parse"))
         .when(~F.col("complete"), F.lit("cut off before its last record"))
-        .when(F.col("first_frame").isNull(), F.lit(NO_NUMBER))
+        .when(~F.col("has_coordinates"), F.lit("holds no coordinates"))
+        .when(first_frame(F.col("file_name")).isNull(), F.lit(NO_NUMBER))
+    )
+    return files.select("file_id", "file_name").join(summary, "file_id").select("file_id", "file_name", reason.alias("reason")).filter(
+        F.col("reason").isNotNull()
     )
-    bad = frames.select("file_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
-    return files.select("file_id", "file_name").join(bad, "file_id")
 
 
 def ingest_trajectory_files(files: DataFrame, time_byte_order: str = "little") -> DataFrame:

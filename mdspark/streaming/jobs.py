@@ -204,7 +204,7 @@ def stream_rmsd_atoms(spark: SparkSession, data_dir: str, atom_name: str = "CA",
                 .distinct()
             )
             store.append_batch(refs.select("run_id", "ref_frame").join(changed, "run_id"), refs_path, bid)
-            current = store.latest_rows(store.read_changes(spark, refs_path), ["run_id"])
+            current = store.latest_rows(store.read_changes(spark, refs_path, "run_id bigint, ref_frame int"), ["run_id"])
             # Every stored frame has a row in the result log (each batch scores
             # the frames it touched), so a changed run's frames come from that
             # per-frame log rather than from the per-atom rows.
@@ -270,11 +270,13 @@ def stream_hydrogen_bonds(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_trajectory_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, time_byte_order: str = "little") -> DataFrame:
     """Decode trajectory files as they land; append rows, quarantine the unreadable.
 
     Each file row is decoded in the batch that brings it; a replayed batch
     rewrites its own output folder, so no file's rows are lost or repeated.
+    ``time_byte_order`` says how the files store their times, ``little`` or
+    ``big``.
     """
     base = _dirs(spark, "stream_trajectory_files", out_dir)
     coords_path, bad_path = f"{base}/coords", f"{base}/quarantine"
@@ -283,7 +285,7 @@ def stream_trajectory_files(spark: SparkSession, data_dir: str, out_dir: str | N
     def process(batch: DataFrame, bid: int) -> None:
         batch = batch.persist()
         try:
-            store.append_batch(traj.ingest_trajectory_files(batch), coords_path, bid)
+            store.append_batch(traj.ingest_trajectory_files(batch, time_byte_order), coords_path, bid)
             store.append_batch(traj.unreadable_files(batch), bad_path, bid)
         finally:
             batch.unpersist()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mdspark.operators import structure
 from mdspark.plans import analysis, files
 from mdspark.operators import trajectory as T
+from mdspark.sources import netcdf
 from mdspark.streaming import jobs, store
 
 from compare import assert_same_rows
@@ -155,3 +156,44 @@ def test_streamed_files_give_each_file_once_also_after_a_restart(spark, small, t
         got = jobs.stream_trajectory_files(spark, small, out_dir=str(tmp_path)).select(*cols)
         assert got.count() == want.count() > 0
         assert got.exceptAll(want).count() == 0
+
+
+def test_a_long_log_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGE", 3)
+    path, schema = str(tmp_path / "log"), "run_id bigint, frame int"
+    for bid in range(20):
+        store.append_batch(spark.createDataFrame([(1, bid), (2, bid)], schema), path, bid)
+        if bid in (8, 13):  # a replayed batch
+            store.append_batch(spark.createDataFrame([(1, bid), (2, bid)], schema), path, bid)
+    live = store.live_spans(spark, path)
+    assert [s.first for s in live[1:]] == [s.last + 1 for s in live[:-1]] and live[-1].last == 19
+    assert len(live) <= 6
+    rows = sorted((r["batch_id"], r["run_id"], r["frame"]) for r in store.read_changes(spark, path, schema).collect())
+    assert rows == sorted((b, r, b) for b in range(20) for r in (1, 2))
+    assert store.read_changes(spark, path, schema, before=5).agg(F.max("frame")).first()[0] == 4
+    # A merged folder that was never finished doesn't count; its parts do.
+    (tmp_path / "log" / f"span={live[0].level}-{live[0].first}-{live[0].last}" / "_SUCCESS").unlink()
+    assert store.read_changes(spark, path, schema).count() == 40
+
+
+def test_streams_agree_with_tables_while_their_logs_are_merged(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGE", 2)
+    src = _landing(small, 7, "shuffled")
+    bonds = jobs.stream_hydrogen_bonds(spark, src, str(tmp_path / "bonds"), max_files_per_trigger=1).toPandas()
+    assert_same_rows(bonds, analysis.hydrogen_bonds(spark, small).toPandas(), rel=1e-9, abs_tol=1e-9)
+    assert len(store.live_spans(spark, f"{tmp_path}/bonds/rows")) <= 4
+    average = jobs.stream_average_structure(spark, src, str(tmp_path / "average"), max_files_per_trigger=1).toPandas()
+    want = structure.average_structure(T.dedup(spark.read.parquet(f"{small}/coords.parquet"), None)).toPandas()
+    assert_same_rows(average, want[average.columns], key=["run_id", "atom_id"], rel=1e-6, abs_tol=1e-6)
+
+
+def test_streamed_times_follow_the_stated_byte_order(spark, tmp_path):
+    # A made-up trajectory file with times as the format prescribes, and one that holds no positions.
+    body = netcdf.write_trajectory(np.zeros((2, 1, 3)), np.array([0.5, 1.5]))
+    rows = [(1, 1, "a/r_md.0.nc", body), (2, 1, "a/r_md.5.nc", body.replace(b"coordinates", b"coordinatez"))]
+    table = spark.createDataFrame([(i, t, n, bytearray(b)) for i, t, n, b in rows], "file_id bigint, topology_file_id bigint, file_name string, body binary")
+    table.write.parquet(f"{tmp_path}/in/trajectory_files.parquet")
+    got = jobs.stream_trajectory_files(spark, f"{tmp_path}/in", f"{tmp_path}/out", time_byte_order="big").collect()
+    assert sorted((r["file_id"], r["frame"], r["time_ps"]) for r in got) == [(1, 1, 0.5), (1, 2, 1.5)]
+    held = store.read_changes(spark, f"{tmp_path}/out/quarantine", "file_id bigint, reason string").collect()
+    assert [(r["file_id"], r["reason"]) for r in held] == [(2, "holds no coordinates")]

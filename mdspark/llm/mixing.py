@@ -65,11 +65,12 @@ def fly(chance: np.ndarray, size: np.ndarray, draws: np.random.Generator) -> np.
 
 
 def land(chance: np.ndarray, size: np.ndarray, others: int = 12) -> np.ndarray:
-    """Decide the last one or two documents so that the size total moves least.
+    """Decide the last one or two documents so that both totals stay.
 
-    A long one can miss the total by half its words, so a few decided
+    A long one can miss the size total by half its words, so a few decided
     documents, from the longest to short ones, may change with it. Every
-    choice is tried.
+    choice that keeps the number of documents within one is tried, and the one
+    that moves the size total least is taken.
     """
     left = np.flatnonzero((chance > 0) & (chance < 1))
     if not len(left):
@@ -79,7 +80,8 @@ def land(chance: np.ndarray, size: np.ndarray, others: int = 12) -> np.ndarray:
     settled = settled[np.unique(np.geomspace(1, max(len(settled), 1), others).astype(int) - 1)] if len(settled) else settled
     open_to_change = np.concatenate([left, settled])
     choices = (np.arange(1 << len(open_to_change))[:, None] >> np.arange(len(open_to_change)) & 1).astype(float)
-    missed = np.abs((choices - chance[open_to_change]) @ size[open_to_change])
+    moved = choices - chance[open_to_change]
+    missed = np.where(np.abs(moved.sum(axis=1)) < 1, np.abs(moved @ size[open_to_change]), np.inf)
     changed = (choices != chance[open_to_change]).sum(axis=1)
     landed = chance.copy()
     landed[open_to_change] = choices[np.lexsort([changed, missed])[0]]

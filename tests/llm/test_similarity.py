@@ -9,7 +9,8 @@ from collections import Counter
 
 import numpy as np
 
-from mdspark.llm import jaccard_join
+from mdspark.llm import jaccard_join, skew
+from mdspark.llm.components import connected_components
 from mdspark.llm.jaccard_join import similar_documents
 
 
@@ -52,6 +53,16 @@ def test_chained_families_lose_no_link(spark, monkeypatch):
     assert sum(found.values()) >= 0.99 * sum(want) and all(found[i] <= n for i, n in enumerate(want))
 
 
+def test_wide_keys_join_like_others(spark, monkeypatch):
+    monkeypatch.setattr(skew, "FEW_ROWS", 0)
+    monkeypatch.setattr(skew, "WIDE", 4)
+    rows = spark.range(100).selectExpr("if(id < 60, 0L, id) as key", "id")
+    values = rows.groupBy("key").count().withColumnRenamed("count", "n_rows").selectExpr("key", "key * 2 as twice", "n_rows").where("key <> 99")
+    found = sorted(tuple(r) for r in skew.join_per_key(rows, values, ["key"], 100).select("id", "key", "twice").collect())
+    assert found == [(i, i * (i >= 60), 2 * i * (i >= 60)) for i in range(99)]
+    assert dict(connected_components(spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long")).collect()) == dict.fromkeys(range(10), 0)
+
+
 def test_recall_against_all_pairs_on_tables(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")
     texts = {r["doc_id"]: jaccard_join.hash_shingles([r["text"]])[0] for r in docs.collect()}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mdspark.llm.columns import SPACE, let
 from mdspark.llm.storage import stored
 
+_THIRDS = 3
 _SYMBOLS = "[^#*$%&|<>]+"
 # What rules may look at, from the counts of ``document_statistics``.
 FEATURES = {
@@ -121,6 +122,17 @@ def _best_condition(counts: dict, covered: tuple[int, int], cuts: dict[str, list
     return best
 
 
+def _holds(bad: int, good: int, grown_bad: int, grown_good: int, precision: float, support: int) -> bool:
+    """Whether a rule that covers these rows is precise enough.
+
+    Few rows are held back, so they need not reach the precision, but may not
+    fall short of it by more than chance explains.
+    """
+    slack = 1.64 * math.sqrt(precision * (1 - precision) / max(bad + good, 1))
+    enough = bad + grown_bad >= max(support, precision * (bad + good + grown_bad + grown_good))
+    return enough and bad > 0 and bad >= (precision - slack) * (bad + good)
+
+
 def learn_rules(
     labelled: DataFrame, precision: float = 0.9, support: int = 3, max_rules: int = 8, max_conditions: int = 4
 ) -> DecisionList:
@@ -129,10 +141,12 @@ def learn_rules(
     ``labelled`` has the columns of ``with_features`` and ``quality`` (0 or 1);
     rows with another label teach nothing. A rule grows one threshold
     condition at a time on two thirds of the rows, and is cut back to the
-    conditions that separate best on the other third. It is kept if at least
-    ``precision`` of what it rejects there is of low quality, and covers at
-    least ``support`` such rows. Rows it covers are set aside for the next
-    rule. Without low-quality rows there are no rules.
+    conditions that separate best on the other third. It is kept if it covers
+    at least ``support`` low-quality rows, at least ``precision`` of all it
+    covers are such rows, and the third it has not grown on doesn't speak
+    against that. Otherwise another third is held back, and learning ends when
+    no third gives a rule. Rows that a rule covers are set aside for the next
+    one. Without low-quality rows there are no rules.
     """
     names = list(FEATURES)
     known = labelled.where("quality in (0, 1)")
@@ -142,10 +156,11 @@ def learn_rules(
     bins = F.array(*(_bin(n, cuts[n]) for n in names))
     rows = stored(known.select(
         *names, F.col("quality").cast("int").alias("quality"), bins.alias("bins"),
-        (F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0).alias("grow")), "labelled")
+        F.pmod(F.xxhash64("doc_id"), F.lit(_THIRDS)).alias("third")), "labelled")
 
     rules: list[tuple[Condition, ...]] = []
-    while len(rules) < max_rules:
+    held_back = failed = 0
+    while len(rules) < max_rules and failed < _THIRDS:
         rest = rows.where(DecisionList(tuple(rules)).first_match().isNull())
         conditions: list[Condition] = []
         tried: list[tuple[float, int, int]] = []
@@ -154,7 +169,8 @@ def learn_rules(
             now = rest
             for condition in conditions:
                 now = now.where(condition.column())
-            table = now.select("quality", "grow", F.posexplode("bins").alias("feature", "bin")).groupBy(
+            grow = (F.col("third") != held_back).alias("grow")
+            table = now.select("quality", grow, F.posexplode("bins").alias("feature", "bin")).groupBy(
                 "feature", "bin", "quality", "grow").count().collect()
             counts = {(r["feature"], r["bin"], r["quality"], r["grow"]): r["count"] for r in table}
             if covered is None:
@@ -168,14 +184,13 @@ def learn_rules(
             kept = best[2]
             covered = kept[0, True], kept[1, True]
             bad, good = kept[0, False], kept[1, False]
-            tried.append(((bad - good) / max(bad + good, 1), bad, good))
-        if not tried:
-            break
-        length = max(range(len(tried)), key=lambda i: tried[i][0]) + 1
-        _, bad, good = tried[length - 1]
-        if bad < support or bad < precision * (bad + good):
-            break
-        rules.append(tuple(conditions[:length]))
+            tried.append(((bad - good) / max(bad + good, 1), bad, good, *covered))
+        length = max(range(len(tried)), key=lambda i: tried[i][0], default=-1) + 1
+        if length and _holds(*tried[length - 1][1:], precision, support):
+            rules.append(tuple(conditions[:length]))
+            failed = 0
+        else:
+            held_back, failed = (held_back + 1) % _THIRDS, failed + 1
     return DecisionList(tuple(rules))
 
 

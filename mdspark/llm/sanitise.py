@@ -3,7 +3,9 @@
 Patterns find the protected entities: addresses, card and phone numbers. A
 word beside an entity is judged by how much of the entity's information it
 carries over the whole corpus: a name that stands by an address and hardly
-anywhere else reveals it, "the" does not. Everything here is a DataFrame
+anywhere else reveals it, "the" does not. Seen once, a name and any other rare
+word carry the same information, so how the corpus writes a word decides as
+well: names are seldom written small. Everything here is a DataFrame
 expression.
 """
 
@@ -31,7 +33,10 @@ _HINTS = {"email": "@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"(?:[0-9][\x
 TERM = "term"
 _LETTER = r"[\p{L}\p{M}]"
 _NAME = rf"(?<!{_LETTER})\p{{L}}{_LETTER}*+"
-_CONTEXT_CHARS = 60
+_SMALL = rf"(?<!{_LETTER})\p{{Ll}}{_LETTER}*+"
+# Words this near to an entity, in characters on either side, may reveal it.
+CONTEXT_CHARS = 60
+_WHOLE_TEXT = 1 << 30
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 _TAGGED = "array<struct<start:int,order:int,end:int,kind:string,value:string>>"
 
@@ -87,7 +92,7 @@ def all_entities(text: Column) -> Column:
     return F.sort_array(F.concat(*(_tagged(entity_spans(text, k), k, i) for i, k in enumerate(KINDS))))
 
 
-def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float) -> DataFrame:
+def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float, small: float, context: int | None) -> DataFrame:
     """Words that reveal an entity, per document that holds the entity.
 
     ``found`` has ``doc_id``, ``text_key``, ``text`` and ``entities``;
@@ -98,14 +103,16 @@ def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float) -> Dat
     imagined: so a single sighting proves little in a handful of documents,
     and nearly all in a large corpus.
     Returns ``doc_id``, ``text_key`` and ``terms``, a pattern of the words
-    whose share of the information is at least ``disclosure``.
+    whose share of the information is at least ``disclosure``, and which at
+    most a share of ``small`` of their documents writes with a small first
+    letter.
     """
-    start, end = F.col("span.start"), F.col("span.end")
-    before = F.substring("text", F.greatest(start - _CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(_CONTEXT_CHARS)))
-    after = F.substring("text", end + 1, F.lit(_CONTEXT_CHARS))
+    start, end, reach = F.col("span.start"), F.col("span.end"), context if context is not None else _WHOLE_TEXT
+    before = F.substring("text", F.greatest(start - reach, F.lit(0)) + 1, F.least(start, F.lit(reach)))
+    after = F.substring("text", end + 1, F.lit(reach))
     # A word that the context cuts does not count; the text's own ends cut none.
-    before = F.when(start <= _CONTEXT_CHARS, F.concat(F.lit(" "), before)).otherwise(before)
-    after = F.when(F.length("text") <= end + _CONTEXT_CHARS, F.concat(after, F.lit(" "))).otherwise(after)
+    before = F.when(start <= reach, F.concat(F.lit(" "), before)).otherwise(before)
+    after = F.when(F.length("text") - end <= reach, F.concat(after, F.lit(" "))).otherwise(after)
     names = F.array_distinct(F.concat(
         F.regexp_extract_all(F.lower(before), F.lit(rf"(?<=(?s:.)){_NAME}"), F.lit(0)),
         F.regexp_extract_all(F.lower(after), F.lit(rf"{_NAME}(?=(?s:.))"), F.lit(0))))
@@ -119,8 +126,14 @@ def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float) -> Dat
     pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together"))
     held = entity.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("entity_docs"))
     holders = entity.select("doc_id", "text_key", "entity").distinct()
-    spoken = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_NAME), F.lit(0)))).alias("term"))
-    spoken = spoken.groupBy("term").agg(F.count("*").alias("term_docs"))
+    # A hyphen in front marks the words that a document writes small.
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_NAME), F.lit(0))
+    written_small = F.transform(F.array_distinct(F.regexp_extract_all("text", F.lit(_SMALL), F.lit(0))), lambda w: F.concat(F.lit("-"), F.lower(w)))
+    spoken = docs.select(F.explode(F.array_distinct(F.concat(words, written_small))).alias("word"))
+    is_small = F.col("word").startswith("-")
+    spoken = spoken.groupBy("word").count().groupBy(F.ltrim("word", F.lit("-")).alias("term")).agg(
+        F.sum(F.when(~is_small, F.col("count"))).alias("term_docs"), F.sum(F.when(is_small, F.col("count")).otherwise(0)).alias("small_docs"))
+    spoken = spoken.where(F.col("small_docs") <= small * F.col("term_docs")).drop("small_docs")
     total = docs.agg(F.count("*").alias("total"))
     chance = F.col("entity_docs") / F.col("total")
     share = 1 - F.log((F.col("together") + chance) / (F.col("term_docs") + 1)) / F.log(chance)
@@ -134,9 +147,14 @@ def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float) -> Dat
         F.lit(rf"(?iu)(?<!{_LETTER})(?:"), F.array_join(F.array_sort(F.collect_set("term")), "|"), F.lit(rf")(?!{_LETTER})")).alias("terms"))
 
 
-def personal_data(docs: DataFrame, disclosure: float = 0.8) -> DataFrame:
+def personal_data(docs: DataFrame, disclosure: float = 0.8, small: float = 0.25, context: int | None = CONTEXT_CHARS) -> DataFrame:
     """Add the personal data of every whole text to ``docs``.
 
+    A word within ``context`` characters of an entity (None: anywhere in its
+    text) is taken as well if it carries at least ``disclosure`` of the
+    entity's information, and at most ``small`` of the documents that hold it
+    write it with a small first letter.
+
     Adds ``entities`` (matches of ``PATTERNS``) and ``spans`` (those and the
     revealing words, of kind ``term``): arrays of start, end, kind and value in
     order, counted in code points, ends exclusive. ``docs`` needs ``doc_id``
@@ -146,7 +164,7 @@ def personal_data(docs: DataFrame, disclosure: float = 0.8) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     own = docs.select("doc_id", text.alias("text"))
     found = own.select("doc_id", F.xxhash64("text").alias("text_key"), "text", all_entities(F.col("text")).alias("entities"))
-    terms = stored(revealing_terms(found.where(F.size("entities") > 0), own, disclosure), "terms").select(
+    terms = stored(revealing_terms(found.where(F.size("entities") > 0), own, disclosure, small, context), "terms").select(
         F.col("doc_id").alias("_term_doc"), F.col("text_key").alias("_term_key"), F.col("terms").alias("_terms"))
     # Only texts that hold an entity can have terms, so no others are shuffled.
     entities = all_entities(text)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mdspark.operators import (
-    bridges, hbonds, imaging, kinetics, motion, principal, quality, relaxation, rmsd, secondary, select, states, surface,
+    bridges, density, hbonds, imaging, kinetics, motion, principal, quality, relaxation, rmsd, secondary, select, states, surface,
 )
 from mdspark.operators import trajectory as T
 from mdspark.operators.blocks import frame_blocks
@@ -66,14 +66,18 @@ def align_trajectory(
     """Every complete frame laid over its run's first one by the backbone; writes the moved rows."""
     frames = _complete_frames(spark, data_dir)
     rows = _rows(spark, data_dir, frames, atom_filter=~select.water_predicate())
-    fit_names = [name.strip() for name in names]
-    fit_rows = _rows(spark, data_dir, frames, atom_filter=~select.water_predicate() & select.atom_name().isin(fit_names))
-    refs = frames.groupBy("run_id").agg(F.min("frame").alias("ref_frame"))
     path = out_dir or fresh_dir(spark, "align_trajectory")
-    motion.align(rows, fit_rows, refs).write.mode("overwrite").parquet(path)
+    motion.turn_frames(rows, _turns(spark, data_dir, frames, names)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def _turns(spark: SparkSession, data_dir: str, frames: DataFrame, names: tuple[str, ...] = BACKBONE) -> DataFrame:
+    """How each of the ``frames`` moves to lie over its run's first one."""
+    fit = ~select.water_predicate() & select.atom_name().isin([name.strip() for name in names])
+    refs = frames.groupBy("run_id").agg(F.min("frame").alias("ref_frame"))
+    return motion.frame_turns(_rows(spark, data_dir, frames, atom_filter=fit), refs)
+
+
 def residue_fluctuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each residue strays from its mean position: the flexible parts of a molecule."""
     t = Tables(spark, data_dir)
@@ -272,6 +276,22 @@ def bond_relaxation(
     return spark.read.parquet(f"{path}/correlation")
 
 
+def solvent_density(
+    spark: SparkSession, data_dir: str, atom: tuple[str, str] = ("WAT", "O"), reach: float = 8.0, edge: float = 0.5, out_dir: str | None = None
+) -> DataFrame:
+    """Where water, or the atom given by residue and name, gathers around the solute; writes the map."""
+    t = Tables(spark, data_dir)
+    frames = _complete_frames(spark, data_dir)
+    chosen = (F.trim("res_name") == atom[0].strip()) & (select.atom_name() == atom[1].strip())
+    needed = T.topology_atoms(t.atoms).filter(chosen).unionByName(_solute_atoms(t.atoms).filter(~chosen))
+    rows = _rows(spark, data_dir, frames, needed).withColumn("solvent", chosen)
+    path = out_dir or fresh_dir(spark, "solvent_density")
+    turns = stored(_turns(spark, data_dir, frames), "frame-turns")
+    found = density.solvent_density(rows.select("run_id", "frame", *T.XYZ, "solvent"), turns, imaging.run_boxes(t.runs, t.systems), reach, edge)
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per run that tells whether it is complete and stable.
 

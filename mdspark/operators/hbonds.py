@@ -21,28 +21,32 @@ from mdspark.operators.select import mask_predicate
 HBOND_MIN_DIST = 1.5
 HBOND_MAX_DIST = 3.5
 HBOND_MIN_ANGLE = 120.0
+# Characters of an atom name in a topology. Some tools keep only three, which
+# hides the last digit of names such as HH12 from the donor rules.
+NAME_WIDTH = 4
 _EPS = 1e-9
 
 
-def _trimmed_atoms(atoms: DataFrame) -> DataFrame:
+def _trimmed_atoms(atoms: DataFrame, name_width: int = NAME_WIDTH) -> DataFrame:
     return atoms.dropDuplicates(["system_id", "atom_id"]).select(
         "system_id",
         "atom_id",
-        F.trim("atom_name").alias("atom_name"),
+        F.substring(F.trim("atom_name"), 1, name_width).alias("atom_name"),
         F.trim("res_name").alias("res_name"),
         "res_id",
     )
 
 
-def donor_pairs(atoms: DataFrame) -> DataFrame:
+def donor_pairs(atoms: DataFrame, name_width: int = NAME_WIDTH) -> DataFrame:
     """Look-back donor rules over each system's atoms in topology order.
 
     Water and proline residues are removed first; then a hydrogen's donor is
     the previous atom if it is N or O, two back if that is N and the name
     ends in ``2``, three back if that is N and the name ends in ``3``.  Each
     rule that fires gives a row.  The window is per system: topology-sized.
+    Of each name only the first ``name_width`` characters count.
     """
-    a = _trimmed_atoms(atoms).filter(~F.col("res_name").isin("WAT", "PRO"))
+    a = _trimmed_atoms(atoms, name_width).filter(~F.col("res_name").isin("WAT", "PRO"))
     w = Window.partitionBy("system_id").orderBy("atom_id")
     el = F.substring("atom_name", 1, 1)
     a = a.select(
@@ -63,9 +67,9 @@ def donor_pairs(atoms: DataFrame) -> DataFrame:
     )
 
 
-def terminal_donors(atoms: DataFrame) -> DataFrame:
+def terminal_donors(atoms: DataFrame, name_width: int = NAME_WIDTH) -> DataFrame:
     """The RNA 5' hydroxyl: ``HO5'`` paired with the ``O5'`` that follows it."""
-    a = _trimmed_atoms(atoms).filter(F.col("atom_name").isin("HO5'", "O5'") & (F.col("res_name") == "U5"))
+    a = _trimmed_atoms(atoms, name_width).filter(F.col("atom_name").isin("HO5'", "O5'") & (F.col("res_name") == "U5"))
     w = Window.partitionBy("system_id").orderBy("atom_id")
     a = a.select(
         "system_id",
@@ -79,9 +83,9 @@ def terminal_donors(atoms: DataFrame) -> DataFrame:
     )
 
 
-def all_donors(atoms: DataFrame) -> DataFrame:
+def all_donors(atoms: DataFrame, name_width: int = NAME_WIDTH) -> DataFrame:
     """Both rule sets as one multiset (a pair found twice appears twice)."""
-    return donor_pairs(atoms).unionByName(terminal_donors(atoms))
+    return donor_pairs(atoms, name_width).unionByName(terminal_donors(atoms, name_width))
 
 
 def _pick(cond: Column, prefix: str) -> list[Column]:

@@ -34,7 +34,9 @@ def wrap_coordinates(rows: DataFrame, boxes: DataFrame, mode: str = "fold") -> D
     )
 
 
-def auto_image_labelled(labelled: DataFrame, boxes: DataFrame, mode: str = "fold", anchor_mol: int = 1) -> DataFrame:
+def auto_image_labelled(
+    labelled: DataFrame, boxes: DataFrame, mode: str = "fold", anchor_mol: int = 1, frames_per_group: int = 1
+) -> DataFrame:
     """Auto-image labelled rows, keeping their label columns.
 
     Per frame the anchor is the unweighted mean of molecule ``anchor_mol``.
@@ -42,9 +44,11 @@ def auto_image_labelled(labelled: DataFrame, boxes: DataFrame, mode: str = "fold
     periodic mode shifts by ``L/2 - anchor`` and wraps exactly.  Atoms are
     folded one by one, so molecules can split.  The anchor is a window
     aggregate over the frame: with rows clustered by frame it needs neither a
-    join back nor another exchange.
+    join back nor another exchange.  With ``frames_per_group`` above 1, that
+    many successive frame numbers, counted from 1, share one anchor.
     """
-    w = Window.partitionBy("run_id", "frame")
+    group = F.col("frame") if frames_per_group == 1 else F.floor((F.col("frame") - 1) / frames_per_group)
+    w = Window.partitionBy("run_id", group)
     in_anchor = F.col("mol_id") == anchor_mol
     df = join_dimension(labelled, boxes, "run_id").withColumns(
         {f"anchor_{a}": F.avg(F.when(in_anchor, F.col(a))).over(w) for a in AXES}
@@ -70,7 +74,7 @@ def auto_image(labelled: DataFrame, boxes: DataFrame, mode: str = "fold") -> Dat
     return auto_image_labelled(labelled, boxes, mode).select("run_id", "frame", "atom_id", *AXES)
 
 
-def imaged_extent(labelled: DataFrame, boxes: DataFrame) -> DataFrame:
+def imaged_extent(labelled: DataFrame, boxes: DataFrame, frames_per_group: int = 1) -> DataFrame:
     """Per solute atom, max then min of the fold-imaged positions."""
-    imaged = auto_image_labelled(labelled, boxes, "fold").filter(~water_predicate())
+    imaged = auto_image_labelled(labelled, boxes, "fold", frames_per_group=frames_per_group).filter(~water_predicate())
     return structure.coordinate_extent(imaged.select("run_id", "frame", "atom_id", *AXES))

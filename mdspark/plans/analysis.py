@@ -221,23 +221,23 @@ def auto_image(spark: SparkSession, data_dir: str, mode: str = "fold") -> DataFr
     return imaging.auto_image(_labelled(spark, data_dir), imaging.run_boxes(t.runs, t.systems), mode)
 
 
-def imaged_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+def imaged_extent(spark: SparkSession, data_dir: str, frames_per_group: int = 1) -> DataFrame:
     t = Tables(spark, data_dir)
     # Water matters only where it belongs to the molecule that is centred.
     needed = ~select.water_predicate() | (F.col("mol_id") == 1)
-    return imaging.imaged_extent(_labelled(spark, data_dir, needed), imaging.run_boxes(t.runs, t.systems))
+    return imaging.imaged_extent(_labelled(spark, data_dir, needed), imaging.run_boxes(t.runs, t.systems), frames_per_group)
 
 
-def donor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hbonds.donor_pairs(Tables(spark, data_dir).atoms)
+def donor_pairs(spark: SparkSession, data_dir: str, name_width: int = hbonds.NAME_WIDTH) -> DataFrame:
+    return hbonds.donor_pairs(Tables(spark, data_dir).atoms, name_width)
 
 
-def terminal_donors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hbonds.terminal_donors(Tables(spark, data_dir).atoms)
+def terminal_donors(spark: SparkSession, data_dir: str, name_width: int = hbonds.NAME_WIDTH) -> DataFrame:
+    return hbonds.terminal_donors(Tables(spark, data_dir).atoms, name_width)
 
 
-def all_donors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hbonds.all_donors(Tables(spark, data_dir).atoms)
+def all_donors(spark: SparkSession, data_dir: str, name_width: int = hbonds.NAME_WIDTH) -> DataFrame:
+    return hbonds.all_donors(Tables(spark, data_dir).atoms, name_width)
 
 
 def locate_donors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mdspark.operators import geometry, hbonds, imaging, rmsd, select, structure
+from mdspark.operators import energy, geometry, hbonds, imaging, rmsd, select, structure
+from mdspark.operators.blocks import frame_blocks
+from mdspark.operators.trajectory import join_sized
 from mdspark.session import fresh_dir, stored
 from mdspark.sinks import binary, text
 from mdspark.sources import topology as topo
@@ -282,6 +284,38 @@ def files_hydrogen_bonds(
     return out
 
 
+def residue_energies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Electrostatic energy between every two residues, ions included, as mean and spread over a run.
+
+    Successive residues of one molecule are bonded and left out.  Writes the
+    energies (``energies``) and the topology files without usable charges
+    (``quarantine``).
+    """
+    t = uploads(spark, data_dir)
+    path = _out(spark, "residue_energies", out_dir)
+    charged = topo.atom_charges(t.topology_files).withColumnRenamed("file_id", "topology_file_id")
+    named = t.topology_files.select(F.col("file_id").alias("topology_file_id"), "file_name")
+    named.join(charged, "topology_file_id", "left_anti").write.mode("overwrite").parquet(f"{path}/quarantine")
+
+    atoms = topo.ingest_topology(t.topology_files).withColumnRenamed("file_id", "topology_file_id").filter(~select.water_predicate())
+    charges = charged.select("topology_file_id", F.posexplode("charges").alias("at", "charge")).withColumn("atom_id", F.col("at") + 1)
+    labels = atoms.join(charges, ["topology_file_id", "atom_id"]).groupBy("topology_file_id").agg(
+        F.array_sort(F.collect_list(F.struct("atom_id", "res_id", "charge"))).alias("atoms")
+    ).select("topology_file_id", F.col("atoms.res_id").alias("residues"), F.col("atoms.charge").alias("charges"))
+    dry = _loaded_runs(spark, data_dir).filter(~select.water_predicate())
+    blocks = join_sized(frame_blocks(dry, ["topology_file_id"]), labels, "topology_file_id", 2 * F.size("charges"))
+    found = _from_runs(energy.mean_energies(blocks, "struct<topology_file_id:bigint,run_name:string>"), "res_a", "res_b", "energy", "spread", "n_frames")
+
+    molecule = atoms.groupBy("topology_file_id", "res_id").agg(F.coalesce(F.min("mol_id"), F.lit(0)).alias("mol"))
+    following = molecule.select("topology_file_id", (F.col("res_id") - 1).alias("res_id"), "mol")
+    bonded = molecule.join(following, ["topology_file_id", "res_id", "mol"]).select(
+        "topology_file_id", F.col("res_id").alias("res_a"), (F.col("res_id") + 1).alias("res_b"))
+    found.join(bonded, ["topology_file_id", "res_a", "res_b"], "left_anti").select(
+        *RUN, "res_a", "res_b", "energy", "spread", "n_frames"
+    ).write.mode("overwrite").parquet(f"{path}/energies")
+    return spark.read.parquet(f"{path}/energies")
+
+
 def files_auto_image_pdb(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     loaded = _loaded_runs(spark, data_dir)
     boxes = _run_boxes(loaded, _boxes(spark, data_dir))
@@ -292,12 +326,12 @@ def files_auto_image_pdb(spark: SparkSession, data_dir: str, out_dir: str | None
     return out
 
 
-def files_imaged_extent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def files_imaged_extent(spark: SparkSession, data_dir: str, out_dir: str | None = None, frames_per_group: int = 1) -> DataFrame:
     loaded = _loaded_runs(spark, data_dir)
     boxes = _run_boxes(loaded, _boxes(spark, data_dir))
     # Water matters only where it belongs to the molecule that is centred.
     needed = loaded.filter(~select.water_predicate() | (F.col("mol_id") == 1))
     cols = ["max_x", "max_y", "max_z", "min_x", "min_y", "min_z"]
-    ext = stored(_from_runs(imaging.imaged_extent(needed, boxes), "atom_id", *cols), "extent")
+    ext = stored(_from_runs(imaging.imaged_extent(needed, boxes, frames_per_group), "atom_id", *cols), "extent")
     text.write_table(text.table_lines(ext, cols, RUN), _out(spark, "files_imaged_extent", out_dir), RUN)
     return ext

@@ -38,18 +38,19 @@ DEFAULT_WIDTH = {
     "RESIDUE_POINTER": 8,
     "ATOMS_PER_MOLECULE": 8,
     "BOX_DIMENSIONS": 16,
+    "CHARGE": 16,
 }
 _WANTED = REQUIRED + OPTIONAL
 
 
-def sections(files: DataFrame) -> DataFrame:
-    """``(file_id, section, fields)``: the raw fixed-width fields of each section."""
+def sections(files: DataFrame, wanted: tuple[str, ...] = _WANTED) -> DataFrame:
+    """``(file_id, section, fields)``: the raw fixed-width fields of each wanted section."""
     body = F.regexp_replace(F.col("body"), "\r", "")
     chunks = files.select("file_id", F.posexplode(F.split(body, "%FLAG ")).alias("pos", "chunk")).filter(
         F.col("pos") > 0
     )
     name = F.trim(F.substring_index(F.col("chunk"), "\n", 1))
-    chunks = chunks.select("file_id", name.alias("section"), "chunk").filter(F.col("section").isin(*_WANTED))
+    chunks = chunks.select("file_id", name.alias("section"), "chunk").filter(F.col("section").isin(*wanted))
     fmt_width = F.regexp_extract(F.col("chunk"), r"%FORMAT\(\d*[A-Za-z](\d+)", 1)
     default = F.create_map(*[x for k, v in DEFAULT_WIDTH.items() for x in (F.lit(k), F.lit(v))])
     width = F.when(fmt_width != "", fmt_width.cast("int")).otherwise(default[F.col("section")])
@@ -232,6 +233,18 @@ def topology_atoms(parsed: DataFrame) -> DataFrame:
     )
 
 
+def atom_charges(files: DataFrame) -> DataFrame:
+    """``(file_id, charges)`` of the valid files whose CHARGE section has a number for each atom.
+
+    Charges are as stored: their products over distances in Ångström are
+    energies in kcal/mol.
+    """
+    stored = sections(files, ("CHARGE",)).select("file_id", _parsed(F.col("fields"), "double").alias("charges"))
+    return valid_files(files).select("file_id", "n_atoms").join(stored, "file_id").filter(
+        (F.size("charges") == F.col("n_atoms")) & _all_parse(F.col("charges"))
+    ).select("file_id", "charges")
+
+
 def ingest_topology(files: DataFrame) -> DataFrame:
     """Every valid uploaded topology as one typed row per atom."""
     return topology_atoms(valid_files(files))

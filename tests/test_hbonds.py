@@ -89,3 +89,11 @@ def test_donor_rules(spark):
     pairs = sorted((r["h_id"], r["donor_id"]) for r in hbonds.all_donors(atoms).collect())
     assert pairs == sorted([(2, 1), (8, 7), (17, 16), (21, 20), (26, 25), (34, 33), (38, 37),
                             (3, 1), (22, 20), (30, 28), (4, 1), (34, 35)])
+
+
+def test_short_names_hide_the_digit_of_a_hydrogen(spark):
+    # Made-up atoms: only the full name says that the nitrogen stands two places before.
+    rows = [(1, 1, "NH1", "ARG", 1), (1, 2, "HH11", "ARG", 1), (1, 3, "HH12", "ARG", 1)]
+    atoms = spark.createDataFrame(rows, "system_id long, atom_id int, atom_name string, res_name string, res_id int")
+    found = [sorted((r["h_id"], r["donor_id"]) for r in hbonds.all_donors(atoms, width).collect()) for width in (4, 3)]
+    assert found == [[(2, 1), (3, 1)], [(2, 1)]]

@@ -107,6 +107,37 @@ def test_imaged_extent(spark, wet):
     assert np.allclose(got[[f"max_{a}" for a in AXES]], want.max(axis=0)) and np.allclose(got[[f"min_{a}" for a in AXES]], want.min(axis=0))
 
 
+def test_imaged_extent_with_a_shared_anchor(spark, wet):
+    src, atoms, edges, positions, _ = wet
+    clean = src.trajectory_files.filter("file_name = 'a/r_md.3.nc'")
+    got = files.files_imaged_extent(spark, SimpleNamespace(topology_files=src.topology_files, trajectory_files=clean), frames_per_group=10)
+    dry = np.flatnonzero(atoms["res_name"].str.strip() != "WAT")
+    anchor = positions[3:, (atoms["mol_id"] == 1).to_numpy()].astype(float).mean(axis=(0, 1))
+    want = folded(positions[3:].astype(float) + np.trunc(edges / 2) - np.trunc(anchor), edges)[:, dry]
+    assert np.allclose(got.orderBy("atom_id").toPandas()[[f"max_{a}" for a in AXES]], want.max(axis=0))
+
+
+def test_energies_between_residues(spark, wet, tmp_path):
+    src, atoms, _, positions, _ = wet
+    found = {(r["res_a"], r["res_b"]): r for r in files.residue_energies(spark, src, str(tmp_path)).collect()}
+    body = src.topology_files.first()["body"].replace("\r", "").partition("%FLAG CHARGE")[2].partition("%FLAG")[0]
+    text = "".join(line.ljust(80)[:80] for line in body.split("\n")[1:] if not line.startswith("%"))
+    charge = np.array([float(text[i : i + 16]) for i in range(0, len(text), 16) if text[i : i + 16].strip()])
+    dry, residue, molecule = np.flatnonzero(atoms["res_name"].str.strip() != "WAT"), atoms["res_id"].to_numpy(), atoms["mol_id"].to_numpy()
+    want = {}
+    for a in np.unique(residue[dry]):
+        for b in np.unique(residue[dry]):
+            i, j = np.flatnonzero(residue == a), np.flatnonzero(residue == b)
+            if a < b and not (b == a + 1 and molecule[i[0]] == molecule[j[0]]):
+                far = np.linalg.norm(positions[1:, i, None].astype(float) - positions[1:, None, j], axis=3)
+                want[a, b] = (charge[i][:, None] * charge[j] / far).sum(axis=(1, 2))
+    assert found.keys() == want.keys() and want
+    for pair, energy in want.items():
+        r = found[pair]
+        assert r["n_frames"] == 4 and r["energy"] == pytest.approx(energy.mean()) and r["spread"] == pytest.approx(energy.std())
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 0
+
+
 def torsion(a, b, c, d) -> float:
     """Signed angle between the planes a-b-c and b-c-d, in degrees."""
     u, v, w = b - a, c - b, d - c

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mdspark.functions.neighbours import near_pairs
@@ -43,6 +43,12 @@ def exposed_areas(xyz: np.ndarray, radius: np.ndarray, points: np.ndarray) -> np
     return (1 - covered.mean(axis=1)) * 4 * np.pi * radius**2
 
 
+def sphere_radius(probe: float = PROBE) -> Column:
+    """Radius of an atom by the first letter of its name, plus that of the probe."""
+    element = F.substring(F.trim("atom_name"), 1, 1)
+    return F.coalesce(*(F.when(element == e, r) for e, r in RADII.items()), F.lit(OTHER_RADIUS)) + probe
+
+
 def solvent_exposure(rows: DataFrame, probe: float = PROBE, points: int = POINTS) -> DataFrame:
     """``(run_id, frame, res_id, area)``: exposed area of each residue, in square Angstrom.
 
@@ -52,14 +58,12 @@ def solvent_exposure(rows: DataFrame, probe: float = PROBE, points: int = POINTS
     cells.  A task holds the solute of one frame at a time.
     """
     places = sphere_points(points)
-    element = F.substring(F.trim("atom_name"), 1, 1)
-    radius = F.coalesce(*(F.when(element == e, r) for e, r in RADII.items()), F.lit(OTHER_RADIUS)) + probe
 
     def measure(frame: pd.DataFrame) -> pd.DataFrame:
         area = exposed_areas(frame[["x", "y", "z"]].to_numpy(dtype=float), frame["radius"].to_numpy(dtype=float), places)
         total = pd.Series(area).groupby(frame["res_id"].to_numpy()).sum()
         return pd.DataFrame({"run_id": frame["run_id"].iloc[0], "frame": frame["frame"].iloc[0], "res_id": total.index, "area": total.to_numpy()})
 
-    return rows.select("run_id", "frame", "res_id", "x", "y", "z", radius.alias("radius")).groupBy("run_id", "frame").applyInPandas(
+    return rows.select("run_id", "frame", "res_id", "x", "y", "z", sphere_radius(probe).alias("radius")).groupBy("run_id", "frame").applyInPandas(
         measure, "run_id bigint, frame int, res_id int, area double"
     )

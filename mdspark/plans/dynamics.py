@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mdspark.operators import (
-    bridges, density, hbonds, imaging, kinetics, motion, principal, quality, relaxation, rmsd, secondary, select, states, surface,
+    bridges, density, hbonds, imaging, kinetics, motion, pockets, principal, quality, relaxation, rmsd, secondary, select, states, surface,
 )
 from mdspark.operators import trajectory as T
 from mdspark.operators.blocks import frame_blocks
@@ -292,6 +292,24 @@ def solvent_density(
     return spark.read.parquet(path)
 
 
+def binding_pockets(
+    spark: SparkSession, data_dir: str, edge: float = 1.0, lines: int = 4, share: float = 0.5, out_dir: str | None = None
+) -> DataFrame:
+    """The pockets of each run's molecule where a ligand could bind.
+
+    Writes them (``pockets``), how far each is open in every frame (``open``)
+    and the cubes they are made of (``cubes``).
+    """
+    t = Tables(spark, data_dir)
+    labels = T.run_systems(t.runs).join(_solute_atoms(t.atoms), "system_id").select("run_id", "atom_id", "atom_name")
+    aligned = align_trajectory(spark, data_dir).join(labels, ["run_id", "atom_id"])
+    found = pockets.binding_pockets(aligned, checkpointed(aligned.select("run_id", "frame").distinct()), edge, lines, share)
+    path = out_dir or fresh_dir(spark, "binding_pockets")
+    for name, rows in zip(("pockets", "open", "cubes"), found):
+        rows.write.mode("overwrite").parquet(f"{path}/{name}")
+    return spark.read.parquet(f"{path}/pockets")
+
+
 def run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per run that tells whether it is complete and stable.
 

@@ -47,9 +47,8 @@ def test_trie_equals_a_plain_one(spark, monkeypatch, pieces):
     for conv in range(1001, 1061):
         turns[conv] = [("user", "hello"), ("assistant", "")]
     rows = [(c, k - 1 if k else None, r or None, t or None, "x") for c, held in turns.items() for k, (r, t) in enumerate(held)]
+    rows = [rows[i] for i in draws.permutation(len(rows))]
     turns[5001] = []
-    draws.shuffle(rows := [r for r in rows])
-    rows = [(int(c), None if k is None else int(k), r, t, x) for c, k, r, t, x in rows]
     table = spark.createDataFrame([*rows, (None, 1, "user", "lost", "x")], "conv_id long, turn long, role string, text string, depth string")
     silent = spark.createDataFrame([(5001,), (2,), (None,)], "conv_id long")
     found = trie.conversation_trie(table, silent).collect()
@@ -112,7 +111,7 @@ def test_insults_are_found_whole_gapped_and_masked(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
     model = learn_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
     # Broken-up insults stay far from any other word; those that are nearly whole also mark their text.
-    broken = ["blorkfacce", "bl.orkface", "blork-face", "blorkf4ce", "grum pwad".replace(" ", "*"), "snivel_rat"]
+    broken = ["blorkfacce", "bl.orkface", "blork-face", "blorkf4ce", "grum*pwad", "snivel_rat"]
     ordinary = model.judge(sorted({w for _, t, toxic in texts if not toxic for w in words_of(t)}))
     assert model.judge(broken).min() > np.quantile(ordinary, 0.995)
     spelled = ["blorkface", "BLORKFACE!", "blorkfacce", "g r u m p w a d", "snivelratt", "bl.orkface"]

@@ -35,8 +35,7 @@ def test_bridges_equal_a_search_over_all_series(spark):
     waters = set(range(10, 17))
     for frame in range(1, 9):
         edges = {tuple(map(int, draws.choice([1, 2, 3, 4, *waters], 2, replace=False))) for _ in range(14)}
-        for a, b in edges | {(b, a) for a, b in edges}:
-            rows += [(1, frame, a, b, a in waters, b in waters)] * 1
+        rows += [(1, frame, a, b, a in waters, b in waters) for a, b in edges | {(b, a) for a, b in edges}]
         want |= {(frame, *pair): value for pair, value in plain_bridges(edges, waters, 3).items()}
     links = spark.createDataFrame(sorted(set(rows)), "run_id long, frame int, here int, there int, here_water boolean, there_water boolean")
     found = {(r["frame"], r["res_a"], r["res_b"]): (r["n_waters"], r["n_bridges"]) for r in water_bridges(links).collect()}

@@ -28,9 +28,10 @@ def residue_links(bonds: DataFrame, labels: DataFrame) -> DataFrame:
     for atom, place in (("acceptor_id", "here"), ("donor_id", "there")):
         named = labels.select("run_id", F.col("atom_id").alias(atom), F.col("res_id").alias(place), F.col("water").alias(f"{place}_water"))
         ends = ends.join(named, ["run_id", atom])
-    one = ends.filter("here <> there").select("run_id", "frame", "here", "there", "here_water", "there_water")
-    other = one.select("run_id", "frame", F.col("there"), F.col("here"), F.col("there_water"), F.col("here_water"))
-    return one.union(other).distinct()
+    # Both ways come from one row, so the bonds are searched once.
+    ways = [F.struct(*[F.col(source).alias(name) for source, name in zip((a, b, f"{a}_water", f"{b}_water"), ("here", "there", "here_water", "there_water"))])
+            for a, b in (("here", "there"), ("there", "here"))]
+    return ends.filter("here <> there").select("run_id", "frame", F.explode(F.array(*ways)).alias("way")).select("run_id", "frame", "way.*").distinct()
 
 
 def water_bridges(links: DataFrame, most: int = 3) -> DataFrame:

@@ -70,6 +70,32 @@ def test_bond_too_far_or_too_bent_is_dropped(spark):
     assert _bond_rows(spark, (1.0, 2.0, 0.0)) == []
 
 
+def test_bonds_of_crowded_frames_equal_all_triples(spark):
+    draws = np.random.default_rng(5)
+    # Made-up frames of 40 O-H groups, each a residue; every row is delivered twice.
+    oxygen = draws.uniform(-6, 6, (2, 40, 3))
+    way = draws.normal(size=(2, 40, 3))
+    hydrogen = oxygen + way / np.linalg.norm(way, axis=2, keepdims=True)
+    rows, want = [], {}
+    for f in range(2):
+        for i in range(40):
+            rows += 2 * [(7, 9, f, 2 * i + 1, *map(float, oxygen[f, i])), (7, 9, f, 2 * i + 2, *map(float, hydrogen[f, i]))]
+            for j in range(40):
+                a, b = oxygen[f, i] - hydrogen[f, i], oxygen[f, j] - hydrogen[f, i]
+                distance, cosine = np.linalg.norm(oxygen[f, i] - oxygen[f, j]), a @ b / np.linalg.norm(a) / np.linalg.norm(b)
+                if 1.5 <= distance <= 3.5 and cosine <= -0.5:
+                    want[f, 2 * j + 1, 2 * i + 1, 2 * i + 2] = (distance, np.degrees(np.arccos(max(cosine, -1.0))))
+    rows = spark.createDataFrame(rows, "run_id long, system_id long, frame int, atom_id int, x double, y double, z double")
+    topology = spark.createDataFrame(
+        [(9, 2 * i + k, name, "SER", i + 1) for i in range(40) for k, name in ((1, "OG"), (2, "HG"))],
+        "system_id long, atom_id int, atom_name string, res_name string, res_id int")
+    donors = spark.createDataFrame([(9, 2 * i + 2, 2 * i + 1) for i in range(40)], "system_id long, h_id int, donor_id int")
+    found = {(r["frame"], r["acceptor_id"], r["donor_id"], r["h_id"]): (r["distance"], r["angle"])
+             for r in hbonds.hydrogen_bonds(rows, donors, topology).collect()}
+    assert len(want) > 20 and found.keys() == want.keys()
+    assert all(found[k] == pytest.approx(want[k]) for k in want)
+
+
 def test_donor_rules(spark):
     # the example topology of the fixtures: look-back rules and the 5' hydroxyl
     names = [("N", "SER", 1), ("H1", "SER", 1), ("H2", "SER", 1), ("H3", "SER", 1), ("CA", "SER", 1),

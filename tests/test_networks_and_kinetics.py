@@ -53,7 +53,11 @@ def test_a_water_between_two_residues_is_a_bridge(spark):
     donors = water_donors(topology)
     assert sorted((r["h_id"], r["donor_id"]) for r in donors.collect()) == [(6, 5), (7, 5)]
     labels = topology.selectExpr("7L as run_id", "atom_id", "res_id", "res_name = 'WAT' as water")
-    (bridge,) = water_bridges(residue_links(hydrogen_bonds(rows, donors, topology), labels)).collect()
+    links = residue_links(hydrogen_bonds(rows, donors, topology), labels)
+    # Links run both ways, yet each frame's bonds are searched once, without lists of atoms per cell.
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapGroupsInPandas") == 1 and "collect_list" not in plan
+    (bridge,) = water_bridges(links).collect()
     assert tuple(bridge) == (7, 1, 1, 2, 1, 1)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pytest
 
-from mdspark.operators import quality
+from mdspark.operators import quality, select
 from mdspark.plans import analysis
 from mdspark.plans.tables import Tables
 
@@ -92,3 +92,17 @@ def test_atom_filter_reaches_the_scan(spark, small):
     (scan,) = _coords_scans(analysis.select_atom(spark, small, i=5))
     text = scan.toString()
     assert "atom_id" in text and "EqualTo(atom_id,5)" in str(scan.metadata())
+
+
+def test_preview_deduplicates_only_the_first_frames(spark, small):
+    by_atom = [n for n in _walk(_plan(analysis.preview(spark, small, 5)))
+               if n.nodeName() == "HashAggregate" and "atom_id" in n.toString().splitlines()[0] and any(_is_coords_scan(m) for m in _walk(n))]
+    assert by_atom and all(any("LeftSemi" in m.toString().splitlines()[0] for m in _walk(n)) for n in by_atom)
+
+
+@pytest.mark.parametrize("mask", [None, "@CA", "%2-3 @N,CA"])
+def test_preview_is_the_start_of_all_rows(spark, small, mask):
+    rows = analysis._labelled(spark, small, select.mask_predicate(mask) if mask else None)
+    columns = ["run_id", "frame", "atom_id", "string(x)"]
+    want = rows.orderBy("run_id", "frame", "atom_id").limit(700).selectExpr(*columns).collect()
+    assert analysis.preview(spark, small, 700, mask).selectExpr(*columns).collect() == want

@@ -9,9 +9,12 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 import pytest
 
-from mdspark.operators import quality, select
+from mdspark.operators import quality, select, trajectory
 from mdspark.plans import analysis
 from mdspark.plans.tables import Tables
 
@@ -106,3 +109,13 @@ def test_preview_is_the_start_of_all_rows(spark, small, mask):
     columns = ["run_id", "frame", "atom_id", "string(x)"]
     want = rows.orderBy("run_id", "frame", "atom_id").limit(700).selectExpr(*columns).collect()
     assert analysis.preview(spark, small, 700, mask).selectExpr(*columns).collect() == want
+
+
+def test_tasks_grow_with_the_trajectory(spark, small, monkeypatch):
+    monkeypatch.setattr(trajectory, "TASK_ROWS", 100)
+    tasks = math.ceil(Tables(spark, small).coords.count() / 100)
+    for name in ("attach_topology",):
+        plan = _plan(_job(spark, small, name)).toString()
+        assert re.search(rf"hashpartitioning\(run_id#\d+L, frame#\d+, {tasks}\)", plan), name
+    # A stored result has a file for each task that wrote rows; without the bound there are at most 8.
+    assert len(analysis.write_pdb(spark, small).inputFiles()) > 8

@@ -114,7 +114,7 @@ def test_preview_is_the_start_of_all_rows(spark, small, mask):
 def test_tasks_grow_with_the_trajectory(spark, small, monkeypatch):
     monkeypatch.setattr(trajectory, "TASK_ROWS", 100)
     tasks = math.ceil(Tables(spark, small).coords.count() / 100)
-    for name in ("attach_topology",):
+    for name in ("attach_topology", "pair_with_reference"):
         plan = _plan(_job(spark, small, name)).toString()
         assert re.search(rf"hashpartitioning\(run_id#\d+L, frame#\d+, {tasks}\)", plan), name
     # A stored result has a file for each task that wrote rows; without the bound there are at most 8.

@@ -14,7 +14,9 @@ RADII = {"H": 1.2, "C": 1.7, "N": 1.55, "O": 1.52}
 OTHER_RADIUS = 1.8
 PROBE = 1.4
 POINTS = 1000
-_PAIRS = 1 << 12
+_PAIRS = 1 << 16
+# Spheres that are laid over all points of another one at once.
+_SPHERES = 6
 
 
 def sphere_points(n: int) -> np.ndarray:
@@ -27,20 +29,26 @@ def sphere_points(n: int) -> np.ndarray:
 
 def exposed_areas(xyz: np.ndarray, radius: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Area of each sphere that lies inside no other one."""
-    covered = np.zeros((len(xyz), len(points)), bool)
+    open_points = np.full(len(xyz), len(points))
     for i, j in near_pairs(xyz, xyz, 2 * radius.max(), _PAIRS):
         away = xyz[j] - xyz[i]
         distance = (away**2).sum(axis=1)
         meets = (i != j) & (distance < (radius[i] + radius[j]) ** 2)
         i, j, away, distance = i[meets], j[meets], away[meets], distance[meets]
-        if not len(i):
-            continue
         # A point of sphere i is inside sphere j beyond this height towards j.
         height = (radius[i] ** 2 + distance - radius[j] ** 2) / (2 * radius[i])
-        inside = away @ points.T > height[:, None]
-        first = np.flatnonzero(np.r_[True, i[1:] != i[:-1]])
-        covered[i[first]] = np.logical_or.reduceat(inside, first, axis=0)
-    return (1 - covered.mean(axis=1)) * 4 * np.pi * radius**2
+        # Spheres that cover most come first; later ones meet only the points still open.
+        order = np.lexsort((height / np.sqrt(np.maximum(distance, np.finfo(float).tiny)), i))
+        away, height = away[order], height[order, None]
+        atoms, first = np.unique(i, return_index=True)
+        for atom, start, stop in zip(atoms, first, [*first[1:], len(i)]):
+            left = points
+            while start < stop and len(left):
+                end = min(stop, start + _SPHERES * len(points) // len(left))
+                left = left[~(away[start:end] @ left.T > height[start:end]).any(axis=0)]
+                start = end
+            open_points[atom] = len(left)
+    return open_points / len(points) * 4 * np.pi * radius**2
 
 
 def sphere_radius(probe: float = PROBE) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -276,3 +277,19 @@ def test_principal_motions_on_tables(spark, medium, tmp_path):
     spread = along.groupby(["run_id", "component"])["projection"].apply(lambda p: (p**2).mean()).reset_index()
     both = found.merge(spread, on=["run_id", "component"])
     assert len(both) == len(found) and np.allclose(both["variance"], both["projection"], atol=1e-6)
+
+
+def test_areas_equal_all_spheres_over_all_points_without_holding_them():
+    draws = np.random.default_rng(8)
+    xyz, radius = draws.uniform(0, 14, (300, 3)), draws.choice([2.6, 2.95, 3.1], 300)
+    points = sphere_points(1000)
+    want = []
+    for i in range(300):
+        places = xyz[i] + radius[i] * points
+        covered = [((places - xyz[j]) ** 2).sum(axis=1) < radius[j] ** 2 for j in range(300) if j != i]
+        want.append((1 - np.any(covered, axis=0).mean()) * 4 * np.pi * radius[i] ** 2)
+    tracemalloc.start()
+    found = exposed_areas(xyz, radius, points)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == pytest.approx(want, abs=0.3) and peak < 20e6

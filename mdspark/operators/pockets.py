@@ -19,13 +19,22 @@ CUBE = ["run_id", "ix", "iy", "iz"]
 LINES = [(1, 0, 0), (0, 1, 0), (0, 0, 1), (1, 1, 1), (1, 1, -1), (1, -1, 1), (1, -1, -1)]
 
 
+def near_shifts(radius: float) -> list[tuple[int, int, int]]:
+    """Steps from a point's cube to every cube whose centre may lie within ``radius`` edges of the point.
+
+    Along each axis a point is at most half an edge nearer to a cube's centre
+    than its own cube's centre is.
+    """
+    reach = range(-int(radius) - 1, int(radius) + 2)
+    return [s for s in product(reach, repeat=3) if sum(max(abs(step) - 0.5, 0.0) ** 2 for step in s) <= (1 + 1e-9) * radius**2]
+
+
 def filled_cubes(xyz: np.ndarray, radius: np.ndarray, edge: float) -> tuple[np.ndarray, np.ndarray]:
     """Cubes whose centre lies inside some sphere, as a grid, and the grid's first cube."""
     first = np.floor((xyz - radius[:, None]).min(axis=0) / edge).astype(int)
     grid = np.zeros(np.floor((xyz + radius[:, None]).max(axis=0) / edge).astype(int) - first + 1, bool)
-    reach = int(np.ceil(radius.max() / edge)) + 1
     home = np.floor(xyz / edge).astype(int)
-    for shift in product(range(-reach, reach + 1), repeat=3):
+    for shift in near_shifts(radius.max() / edge):
         cube = home + np.array(shift)
         inside = (((cube + 0.5) * edge - xyz) ** 2).sum(axis=1) < radius**2
         grid[tuple((cube[inside] - first).T)] = True

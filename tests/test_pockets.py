@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pytest
 
-from mdspark.operators.pockets import LINES, binding_pockets, enclosed_cubes, filled_cubes, joined_cubes
+from mdspark.operators.pockets import LINES, binding_pockets, enclosed_cubes, filled_cubes, joined_cubes, near_shifts
 from mdspark.operators.surface import sphere_points
 
 
@@ -50,3 +52,14 @@ def test_a_hollow_shell_holds_one_pocket(spark):
     size = {r["frame"]: r["volume"] for r in opened if r["pocket"] == 1}
     assert size[1] == size[2] == size[3] == largest["volume"] and size[4] < 0.2 * size[1]
     assert sum(r["pocket"] == 1 for r in cubes) == largest["volume"]
+
+
+def test_only_cubes_within_reach_of_an_atom_are_looked_at():
+    draws = np.random.default_rng(4)
+    for radius in (0.4, 2.6, 3.2):
+        steps = set(near_shifts(radius))
+        around = np.array(list(product(range(-6, 7), repeat=3)))
+        for place in draws.uniform(0, 1, (200, 3)):
+            inside = ((around + 0.5 - place) ** 2).sum(axis=1) < radius**2
+            assert steps.issuperset(map(tuple, around[inside].tolist()))
+    assert len(near_shifts(3.2)) < 300

@@ -15,7 +15,7 @@ import re
 import pytest
 
 from mdspark.operators import quality, select, trajectory
-from mdspark.plans import analysis
+from mdspark.plans import analysis, files
 from mdspark.plans.tables import Tables
 
 
@@ -119,3 +119,9 @@ def test_tasks_grow_with_the_trajectory(spark, small, monkeypatch):
         assert re.search(rf"hashpartitioning\(run_id#\d+L, frame#\d+, {tasks}\)", plan), name
     # A stored result has a file for each task that wrote rows; without the bound there are at most 8.
     assert len(analysis.write_pdb(spark, small).inputFiles()) > 8
+
+
+def test_tasks_grow_with_the_frames_of_files(spark, medium, monkeypatch):
+    monkeypatch.setattr(trajectory, "TASK_ROWS", 10)
+    # One stored file per task that wrote rows; without the bound there are at most 8.
+    assert len(files.files_auto_image_pdb(spark, medium).inputFiles()) > 8
